@@ -156,3 +156,5 @@ FROM (
 ) WHERE copy_no = 1
 """
 
+
+SKU_SHEET_CLEANING_SQL = CLEAN_SKU_LINES_SQL

@@ -228,3 +228,42 @@ SELECT upload_id, abc_class, count(*) AS sku_count, sum(boxes) AS total_boxes, s
        avg(distance_m) AS avg_distance_m, avg(ideal_m) AS avg_ideal_m, avg(target_m) AS avg_target_m
 FROM d GROUP BY upload_id, abc_class
 """
+
+WAREHOUSE_SAVINGS_TREND_SQL = f"""
+WITH u AS (SELECT upload_id, any_value(warehouse_id) AS warehouse_id, any_value(as_of_date) AS as_of_date,
+                  max(loaded_at) AS loaded_at FROM sku_sheets GROUP BY upload_id),
+s AS (SELECT upload_id, count(*) AS skus, sum(cost_before) AS cost_before, sum(saved) AS saved,
+             CASE WHEN sum(cost_before) = 0 THEN 0 ELSE sum(saved) / sum(cost_before) END AS saving_rate
+      FROM ({ABC_SLOTTING_SQL}) GROUP BY upload_id)
+SELECT warehouse_id, upload_id, as_of_date, skus, cost_before, saved, saving_rate,
+  lag(saving_rate) OVER (PARTITION BY warehouse_id ORDER BY as_of_date, loaded_at, upload_id) AS prev_saving_rate,
+  saving_rate - lag(saving_rate) OVER (PARTITION BY warehouse_id ORDER BY as_of_date, loaded_at, upload_id) AS change
+FROM s JOIN u USING (upload_id)
+"""
+
+PERCENTILE_RESLOT_SQL = f"""
+WITH s AS (SELECT upload_id, sku_id, coalesce(daily_boxes, 0) AS boxes, coalesce(daily_picks, 0) AS picks,
+                  coalesce(distance_m, 50) AS dist FROM ({CLEAN_SKU_LINES_SQL})),
+st AS (SELECT upload_id, avg(boxes) AS mb, stddev_pop(boxes) AS sb, avg(picks) AS mp, stddev_pop(picks) AS sp,
+              quantile_cont(dist, 0.2) AS t1, quantile_cont(dist, 0.4) AS t2, quantile_cont(dist, 0.5) AS t3
+       FROM s GROUP BY upload_id),
+a AS (SELECT s.*, t1, t2, t3, (CASE WHEN sb = 0 THEN 0 ELSE (boxes - mb) / sb END)
+                 + (CASE WHEN sp = 0 THEN 0 ELSE (picks - mp) / sp END) AS activity FROM s JOIN st USING (upload_id)),
+q AS (SELECT upload_id, quantile_cont(activity, 0.75) AS p75, quantile_cont(activity, 0.5) AS p50,
+             quantile_cont(activity, 0.25) AS p25 FROM a GROUP BY upload_id),
+t AS (SELECT a.*, CASE WHEN activity >= p75 THEN 1 WHEN activity >= p50 THEN 2 WHEN activity >= p25 THEN 3 ELSE 4 END
+             AS tier FROM a JOIN q USING (upload_id)),
+g AS (SELECT *, least(dist, CASE tier WHEN 1 THEN t1 WHEN 2 THEN t2 WHEN 3 THEN t3 ELSE dist END) AS target_m FROM t)
+SELECT upload_id, sku_id, activity, tier, dist AS distance_m, target_m, picks * dist AS cost_before,
+  picks * target_m AS cost_after, picks * dist - picks * target_m AS saved,
+  CASE WHEN picks * dist = 0 THEN 0.0
+       ELSE round_even(100.0 * (picks * dist - picks * target_m) / (picks * dist) * 100, 0) / 100 + 0.0 END AS pct_saved
+FROM g
+"""
+
+RESLOT_BENEFITS_SQL = f"""
+SELECT upload_id, tier, count(*) AS sku_count, count(*) FILTER (WHERE target_m < distance_m) AS moves,
+  sum(cost_before) AS cost_before, sum(cost_after) AS cost_after, sum(saved) AS saved_per_day,
+  22 * sum(saved) AS saved_per_month, 264 * sum(saved) AS saved_per_year
+FROM ({PERCENTILE_RESLOT_SQL}) GROUP BY upload_id, tier
+"""
