@@ -66,8 +66,8 @@ def ceil_div(num, den) -> Column:
 def parse_day(c) -> Column:
     """Read text as a real calendar date written yyyy-MM-dd or yyyy/MM/dd after stripping; else null."""
     s = strip_text(c)
-    return (F.when(s.rlike(_ISO_DAY), F.try_to_date(s, F.lit("yyyy-MM-dd")))
-            .when(s.rlike(_SLASH_DAY), F.try_to_date(s, F.lit("yyyy/MM/dd"))))
+    return (F.when(s.rlike(_ISO_DAY), F.try_to_date(s, "yyyy-MM-dd"))
+            .when(s.rlike(_SLASH_DAY), F.try_to_date(s, "yyyy/MM/dd")))
 
 
 def month_key(day) -> Column:
@@ -88,3 +88,15 @@ def ratio_or_zero(num, den, eps: float = 1e-12) -> Column:
     """num / den, 0 when |den| is at most eps."""
     d = col_of(den)
     return F.when(F.abs(d) <= eps, F.lit(0.0)).otherwise(col_of(num) / d)
+
+
+def exact_mean_rounded(c, digits: int) -> Column:
+    """Mean of a column rounded half-even at `digits` decimals, computed on exact decimal sums.
+
+    A float mean can sit one ulp either side of a tie such as 6.975, so the rounded value would
+    depend on summation order; the decimal sum makes the result independent of partitioning."""
+    x = col_of(c)
+    total = F.sum(x.cast("decimal(30,6)"))
+    n = F.count(x)
+    return F.when(n == 0, F.lit(None).cast("double")).otherwise(
+        F.bround(total / n.cast("decimal(20,0)"), digits).cast("double"))
