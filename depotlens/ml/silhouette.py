@@ -59,10 +59,10 @@ def silhouette_by_group(points: DataFrame, group: Sequence[str], id_col: str, la
                         F.col(label_col).cast("string").alias("label"), F.col(features).alias("x"))
     sizes = pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("label").alias("_labels"))
     sizes = sizes.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int"))
-    blocked = pts.join(sizes, "_g").withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.col("_id")), F.col("_nb")))
+    blocked = pts.join(sizes, "_g").withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.col("_id")), F.col("_nb")).cast("int"))
     anchors = top_k(pts.withColumn("_h", F.xxhash64(F.lit(seed + 1), F.col("_id"))), ["_g"],
                     [F.col("_h"), F.col("_id")], max_anchors, "_ar").drop("_ar", "_h")
-    anchors = (anchors.join(sizes, "_g").withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
+    anchors = (anchors.join(sizes, "_g").withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_nb").cast("int") - 1)))
                .select(F.col("_g").alias("_ag"), F.col("_b").alias("_ab"), F.col("_id").alias("_aid"),
                        F.col("label").alias("_alabel"), F.col("x").alias("ax")))
     partial = (blocked.select("_g", "_b", "label", "x").groupBy("_g", "_b")
