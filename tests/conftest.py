@@ -45,16 +45,24 @@ def _norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) + 0.0
+        return None if math.isnan(v) else v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    def k(v):
+        if isinstance(v, float):
+            return round(v, 4) + 0.0
+        if isinstance(v, tuple):
+            return tuple(k(x) for x in v)
+        return v
+    return repr(tuple(k(v) for v in row))
+
+
 def rows_of(records):
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=_sort_key)
 
 
 def assert_same_rows(spark_df, sql: str, base_dir: str, columns=None):
