@@ -1,11 +1,11 @@
 """Mean Euclidean silhouette per group without emitting point pairs as rows.
 
-Points of a group are split into hash blocks of about `block_size` rows.  Anchor points (all
-points of a group up to `max_anchors`, else a seeded hash sample of that many) are copied to
-every block of their group, and each (group, block) task sums the distances from its anchors to
-its points per cluster in NumPy.  Only (anchor, cluster, sum, count) rows leave the task; a
-grouped sum then gives each anchor's a and b.  The exact silhouette is obtained whenever a
-group has at most `max_anchors` points.
+Points of a group are split into hash blocks of about `block_size` rows, and every point is an
+anchor.  Each (group, point block, anchor block) task sums the distances from its anchors to its
+points per cluster in NumPy, so a task holds at most two blocks however large the group is.  Only
+(anchor, cluster, sum, count) rows leave a task; a grouped sum then gives each anchor's a and b.
+The result is the exact silhouette; the work is quadratic in the group size, spread over
+(points / block_size)^2 tasks per group.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ordering import top_k
 from ..session import ship_package
 
 _PARTIAL_SCHEMA = "_g string, _aid string, _alabel string, label string, dist_sum double, cnt long"
@@ -47,7 +46,7 @@ def _partial_sums(points: pd.DataFrame, anchors: pd.DataFrame) -> pd.DataFrame:
 
 
 def silhouette_by_group(points: DataFrame, group: Sequence[str], id_col: str, label_col: str, features: str,
-                        block_size: int = 2048, max_anchors: int = 20000, seed: int = 42) -> DataFrame:
+                        block_size: int = 2048, seed: int = 42) -> DataFrame:
     """Per group: points, distinct labels and the mean silhouette (null with fewer than two labels).
 
     s = (b - a) / max(a, b) per point, 0 when the point is alone in its cluster or max(a, b) is 0."""
@@ -60,13 +59,12 @@ def silhouette_by_group(points: DataFrame, group: Sequence[str], id_col: str, la
     sizes = pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("label").alias("_labels"))
     sizes = sizes.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int"))
     blocked = pts.join(sizes, "_g").withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.col("_id")), F.col("_nb")).cast("int"))
-    anchors = top_k(pts.withColumn("_h", F.xxhash64(F.lit(seed + 1), F.col("_id"))), ["_g"],
-                    [F.col("_h"), F.col("_id")], max_anchors, "_ar").drop("_ar", "_h")
-    anchors = (anchors.join(sizes, "_g").withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_nb").cast("int") - 1)))
-               .select(F.col("_g").alias("_ag"), F.col("_b").alias("_ab"), F.col("_id").alias("_aid"),
-                       F.col("label").alias("_alabel"), F.col("x").alias("ax")))
-    partial = (blocked.select("_g", "_b", "label", "x").groupBy("_g", "_b")
-               .cogroup(anchors.groupBy("_ag", "_ab")).applyInPandas(_partial_sums, _PARTIAL_SCHEMA))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    point_side = blocked.select("_g", "_b", every_block.alias("_ab"), "label", "x")
+    anchor_side = blocked.select(F.col("_g").alias("_ag"), every_block.alias("_apb"), F.col("_b").alias("_aab"),
+                                 F.col("_id").alias("_aid"), F.col("label").alias("_alabel"), F.col("x").alias("ax"))
+    partial = (point_side.groupBy("_g", "_b", "_ab")
+               .cogroup(anchor_side.groupBy("_ag", "_apb", "_aab")).applyInPandas(_partial_sums, _PARTIAL_SCHEMA))
     per = partial.groupBy("_g", "_aid", "_alabel", "label").agg(F.sum("dist_sum").alias("s"), F.sum("cnt").alias("n"))
     own = per.filter(F.col("label") == F.col("_alabel")).select(
         "_g", "_aid", F.when(F.col("n") > 1, F.col("s") / (F.col("n") - 1)).alias("a"), F.col("n").alias("_own_n"))
