@@ -1,9 +1,10 @@
 """K-means for many independent groups at once (one clustering per warehouse sheet, say).
 
 Lloyd's algorithm written as DataFrame operations: every point is joined to the small centroid
-list of its (group, k, restart) combination, assigned to the nearest centroid with array
-expressions, and centroids are recomputed with a grouped average.  All groups, all values of k
-and all restarts advance together, so a sweep costs one join and one aggregate per iteration.
+list of its (group, k, restart) combination, assigned to the nearest centroid, and centroids are
+recomputed with a grouped average.  All groups, all values of k and all restarts advance together,
+so a sweep costs one join and one aggregate per iteration.  A combination whose centroids no longer
+move is at a fixed point and is set aside, so later iterations only carry the ones still moving.
 Centroids are checkpointed every iteration: the new centroids refer to the old ones twice, so
 without a cut the plan would double in size each step; lost executors only repeat one step.  Initial centroids are distinct points chosen by a seeded hash from a bounded
 per-group candidate pool.  A group with fewer distinct points than k gets that many clusters.
@@ -11,9 +12,11 @@ per-group candidate pool.  A group with fewer distinct points than k gets that m
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ordering import top_k
@@ -27,23 +30,31 @@ def _sq_dist(x: Column, c: Column) -> Column:
     return F.aggregate(F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _nearest(x: Column, cents: Column) -> Column:
-    """struct(cluster, d) of the nearest centroid; ties go to the lower cluster number."""
-    dists = F.transform(cents, lambda c: F.struct(c["cluster"].alias("cluster"), _sq_dist(x, c["c"]).alias("d")))
-    return F.aggregate(F.slice(dists, 2, 1 << 30), dists[0],
-                       lambda acc, e: F.when(e["d"] < acc["d"], e).otherwise(acc))
-
-
 def _centroid_lists(cents: DataFrame, group: Sequence[str]) -> DataFrame:
     return cents.groupBy(*group, *_COMBO).agg(
         F.sort_array(F.collect_list(F.struct("cluster", "c"))).alias("_cents"))
 
 
-def _assign(points: DataFrame, cents: DataFrame, group: Sequence[str]) -> DataFrame:
+def _assign(points: DataFrame, cents: DataFrame, group: Sequence[str], max_k: int, dim: int) -> DataFrame:
+    """Nearest centroid of each point for every (group, k, restart) its group has; ties go to the lower cluster.
+
+    Distances are unrolled into plain arithmetic over the at most `max_k` centroids of a combination,
+    so they compile with the rest of the stage instead of running as array lambdas."""
     lists = _centroid_lists(cents, group)
     joined = points.join(lists, list(group))
-    return joined.withColumn("_near", _nearest(F.col("x"), F.col("_cents"))).select(
-        *group, *_COMBO, "_id", "x", F.col("_near.cluster").alias("cluster"), F.col("_near.d").alias("d"))
+    parts = {}
+    for j in range(max_k):
+        cent = F.try_element_at(F.col("_cents"), F.lit(j + 1))
+        terms = [(F.col("x")[i] - cent["c"][i]) * (F.col("x")[i] - cent["c"][i]) for i in range(dim)]
+        parts[f"_d{j}"] = reduce(operator.add, terms)
+        parts[f"_c{j}"] = cent["cluster"]
+    dists = [F.col(f"_d{j}") for j in range(max_k)]
+    best = F.least(*dists) if max_k > 1 else dists[0]
+    nearest = F.when(dists[0] == F.col("_best"), F.col("_c0"))
+    for j in range(1, max_k):
+        nearest = nearest.when(dists[j] == F.col("_best"), F.col(f"_c{j}"))
+    return (joined.withColumns(parts).withColumn("_best", best)
+            .select(*group, *_COMBO, "_id", "x", nearest.alias("cluster"), F.col("_best").alias("d")))
 
 
 def _means(assigned: DataFrame, group: Sequence[str], dim: int) -> DataFrame:
@@ -80,19 +91,23 @@ def kmeans_groups(points: DataFrame, group: Sequence[str], id_col: str, features
     group = list(group)
     dim = len(points.select(features).first()[0])
     pts = points.select(*group, F.col(id_col).alias("_id"), F.col(features).alias("x")).persist()
-    cents = _init(pts, group, ks, restarts, seed).checkpoint(eager=True)
+    max_k = max(ks)
+    active = _init(pts, group, ks, restarts, seed).checkpoint(eager=True)
+    combo = Window.partitionBy(*group, *_COMBO)
+    settled = []
     for _ in range(max_iter):
-        assigned = _assign(pts, cents, group)
+        assigned = _assign(pts, active, group, max_k, dim)
         fresh = _means(assigned, group, dim)
-        moved = (cents.alias("o").join(fresh.alias("n"), [*group, *_COMBO, "cluster"], "left")
+        moved = (active.alias("o").join(fresh.alias("n"), [*group, *_COMBO, "cluster"], "left")
                  .select(*group, *_COMBO, "cluster", F.coalesce(F.col("n.c"), F.col("o.c")).alias("c"),
                          F.coalesce(_sq_dist(F.col("o.c"), F.col("n.c")), F.lit(0.0)).alias("_shift")))
-        moved = moved.checkpoint(eager=True)
-        shift = moved.agg(F.max("_shift")).first()[0] or 0.0
-        cents = moved.drop("_shift")
-        if shift <= tol:
+        moved = moved.withColumn("_moving", F.max("_shift").over(combo) > F.lit(tol)).checkpoint(eager=True)
+        settled.append(moved.filter(~F.col("_moving")).drop("_shift", "_moving"))
+        active = moved.filter(F.col("_moving")).drop("_shift", "_moving")
+        if active.isEmpty():
             break
-    final = _assign(pts, cents, group)
+    cents = reduce(DataFrame.unionByName, settled, active).checkpoint(eager=True)
+    final = _assign(pts, cents, group, max_k, dim)
     sizes = final.groupBy(*group, *_COMBO, "cluster").agg(F.count(F.lit(1)).alias("size"))
     k_eff = cents.groupBy(*group, *_COMBO).agg(F.count(F.lit(1)).alias("_kc"))
     cost = (final.groupBy(*group, *_COMBO).agg(F.sum("d").alias("inertia"),
