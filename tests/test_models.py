@@ -99,3 +99,31 @@ def test_kernel_classifier_separates_rings(spark):
     acc = scored.filter(F.col("predicted") == F.col("label")).count() / 300
     assert acc > 0.95
     assert scored.filter(F.abs(F.aggregate("probability", F.lit(0.0), lambda a, b: a + b) - 1) > 1e-6).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_anomaly_status_counts_and_ranking_agree_with_summary(spark, scale):
+    from conftest import data_dir
+    from depotlens.plans import anomalies
+
+    base = data_dir(scale)
+    summary = {r["upload_id"]: r for r in anomalies.anomaly_summary(spark, base).collect()}
+    status = anomalies.anomaly_status_counts(spark, base).collect()
+    assert len(status) == 2 * len(summary)
+    for r in status:
+        s = summary[r["upload_id"]]
+        assert r["sku_count"] == (s["anomalies"] if r["status"] == "anomaly" else s["normal"])
+    shares = {}
+    for r in status:
+        shares[r["upload_id"]] = shares.get(r["upload_id"], 0.0) + r["share_pct"]
+    assert all(abs(v - 100.0) < 0.02 for v in shares.values())
+
+    ranking = anomalies.anomaly_score_ranking(spark, base).collect()
+    assert len(ranking) == sum(s["total_skus"] for s in summary.values())
+    by_sheet = {}
+    for r in ranking:
+        by_sheet.setdefault(r["upload_id"], []).append(r)
+    for rows in by_sheet.values():
+        rows.sort(key=lambda r: r["score_rank"])
+        assert [r["score_rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a["score"] <= b["score"] for a, b in zip(rows, rows[1:]))
