@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import round_half_even, safe_div
-from ..operators.ordering import exact_percentiles, running_total
+from ..operators.ordering import exact_percentiles, running_total, top_k
 from .sku_sheets import CLEAN_SKU_LINES_SQL, sku_lines, with_slotting_defaults
 
 # Cumulative pick-share limits of classes A and B; the rest is C.
@@ -162,6 +162,23 @@ def percentile_reslot(spark: SparkSession, base_dir: str) -> DataFrame:
     return percentile_reslot_detail(sku_lines(spark, base_dir))
 
 
+# The short and the long list of the re-slotting move report.
+TOP_MOVES_SHORT = 3
+TOP_MOVES_LONG = 10
+
+
+def reslot_top_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sheet, the ten SKUs whose percentile re-slotting saves the most walking per day, ranked.
+
+    `in_short_list` marks the first three.  Ties on savings go to the lower SKU id.  The row-number
+    filter runs as a per-task limit before the shuffle, so each task sends at most ten rows per sheet."""
+    moved = percentile_reslot(spark, base_dir).filter(F.col("saved") > 0)
+    ranked = top_k(moved, ["upload_id"], [F.col("saved").desc(), F.col("sku_id").asc()], TOP_MOVES_LONG, "move_rank")
+    return ranked.select("upload_id", F.col("move_rank").cast("int").alias("move_rank"), "sku_id", "tier",
+                         "distance_m", "target_m", "saved", "pct_saved",
+                         (F.col("move_rank") <= TOP_MOVES_SHORT).alias("in_short_list"))
+
+
 # Working days per month and per year used to scale daily savings.
 WORKDAYS_PER_MONTH = 22
 WORKDAYS_PER_YEAR = 264
