@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..ml.kmeans import kmeans_groups
+from ..ml.pca import pca2_by_group
 from ..ml.silhouette import silhouette_by_group
 from .parcels import FEATURE_COLUMNS, KEY, customer_month_features_percent
 
@@ -90,3 +91,15 @@ def segment_profile_standardized(spark: SparkSession, base_dir: str) -> DataFram
         z.append(F.when(sd == 0, F.lit(0.0)).otherwise((F.col(c) - F.avg(c).over(w)) / sd))
     return prof.select("cluster", "rows", F.array(*[F.col(c) for c in FEATURE_COLUMNS]).alias("means"),
                        F.array(*z).alias("z"))
+
+
+def customer_segment_pca(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every shipper-month on the first two principal components of its standardized features, with its segment.
+
+    The covariance is a partial aggregate over all months; only the d x d matrix reaches one task."""
+    months = standardized_months(spark, base_dir)
+    z_cols = [f"_z{i}" for i in range(len(FEATURE_COLUMNS))]
+    spread = months.select("_row", _GROUP, *[F.col("z")[i].alias(c) for i, c in enumerate(z_cols)])
+    mapped = pca2_by_group(spread, [_GROUP], z_cols).select("_row", "pc1", "pc2", "explained1", "explained2")
+    segments, _ = segmentation_run(spark, base_dir)
+    return segments.join(mapped, "_row").select(*KEY, "cluster", "k", "pc1", "pc2", "explained1", "explained2")

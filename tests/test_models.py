@@ -127,3 +127,22 @@ def test_anomaly_status_counts_and_ranking_agree_with_summary(spark, scale):
         rows.sort(key=lambda r: r["score_rank"])
         assert [r["score_rank"] for r in rows] == list(range(1, len(rows) + 1))
         assert all(a["score"] <= b["score"] for a, b in zip(rows, rows[1:]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_customer_segment_pca_matches_numpy(spark, scale):
+    from conftest import data_dir
+    from depotlens.plans import segments
+
+    base = data_dir(scale)
+    months = segments.standardized_months(spark, base).select("_row", "z").toPandas()
+    got = segments.customer_segment_pca(spark, base).toPandas()
+    assert len(got) == len(months) == segments.customer_segmentation(spark, base).count()
+    z = np.array(months["z"].tolist())
+    centred = z - z.mean(axis=0)
+    vals, vecs = np.linalg.eigh(centred.T @ centred / len(z))
+    order = np.argsort(vals)[::-1]
+    lead = vals[order[0]] / vals.sum()
+    assert abs(got["explained1"].iloc[0] - lead) < 1e-6
+    assert got["pc1"].var() >= got["pc2"].var() - 1e-9
+    assert abs(got["pc1"].mean()) < 1e-6
