@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,47 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def byte_set(*values: int | range) -> np.ndarray:
+    """Which of the 256 byte values belong to a set of values and ranges."""
+    inside = np.zeros(256, bool)
+    for v in values:
+        inside[v if isinstance(v, int) else list(v)] = True
+    return inside
+
+
+# Word characters, read byte by byte: every byte of a character beyond ASCII counts as one.
+NOT_SPACE = ~byte_set(0x20, range(0x09, 0x0E))
+LETTER_OR_DIGIT = byte_set(range(0x30, 0x3A), range(0x61, 0x7B), range(0x80, 0x100))
+
+
+def words(column: pa.Array, inside: np.ndarray, lower: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of a text column, dictionary-encoded, and for each row the number of words before it.
+
+    A word is a longest run of bytes of `inside`; with `lower`, A-Z are lower-cased first."""
+    raw, rows = utf8(column)
+    raw = lower_ascii(raw) if lower else raw
+    inked = inside[raw]
+    begins = inked.copy()
+    begins[1:] &= ~inked[:-1]
+    heads = rows[:-1][np.diff(rows) > 0]
+    begins[heads] = inked[heads]
+    starts, text = np.flatnonzero(begins), raw[inked]
+    offsets = np.append(np.cumsum(inked)[starts] - 1, len(text)).astype(np.int64)
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    return found.dictionary_encode(), np.searchsorted(starts, rows)
+
+
+def word_hashes(found: pa.DictionaryArray) -> np.ndarray:
+    """A 64-bit hash of each distinct word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found.dictionary.to_pylist()), np.uint64, len(found.dictionary))
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes starts[i] .. starts[i] + sizes[i] - 1 of all i, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def lower_ascii(raw: np.ndarray) -> np.ndarray:
     """A-Z in lower case; every other byte as it is."""
     return np.frombuffer(raw.tobytes().lower(), np.uint8)

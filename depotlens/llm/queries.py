@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.llm import exact_dedup, license_scan, source_mix, token_counts, token_files
+from depotlens.llm import exact_dedup, license_scan, phrase_index, source_mix, token_counts, token_files
 from depotlens.session import ensure_checkpoint_dir
 from depotlens.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document: plain phrases with their places, and labels of the signature rules."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat passages of the benchmark, and how much of them."""
+    return phrase_index.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

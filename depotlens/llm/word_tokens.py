@@ -11,14 +11,12 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-from depotlens.llm.arrow_text import slices_by_bytes, utf8
+from depotlens.llm.arrow_text import NOT_SPACE, ragged, slices_by_bytes, utf8, words
 
 MEMO_WORDS = 1 << 20
 BATCH_BYTES = 1 << 20
 # Words of Latin letters, digits and signs, without control characters, other spaces or the start of a special token.
 _PLAIN = regex.compile(r"(?:(?!<\|)[\x21-\x7E\xA1-\xFF])+")
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def _byte_letters() -> list[str]:
@@ -66,40 +64,28 @@ class WordTokens:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the number of ids of each text."""
-        raw, rows = utf8(column)
         if not self.by_word:
+            rows = utf8(column)[1]
             texts, coded = column.fill_null("").to_pylist(), []
             for a, b in slices_by_bytes(rows, BATCH_BYTES):
                 coded += [e.ids for e in self.tokenizer.encode_batch(texts[a:b], add_special_tokens=False)]
             return np.fromiter(chain.from_iterable(coded), np.uint32), np.array([len(c) for c in coded], np.int64)
-        inked = ~_WHITE[raw]
-        begins = inked.copy()
-        begins[1:] &= ~inked[:-1]
-        begins[rows[:-1][np.diff(rows) > 0]] = inked[rows[:-1][np.diff(rows) > 0]]
-        starts = np.flatnonzero(begins)
-        if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(len(rows) - 1, np.int64)
-        text = raw[inked]
-        offsets = np.concatenate([np.cumsum(inked)[starts] - 1, [len(text)]]).astype(np.int64)
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts),
-                                                 [None, pa.py_buffer(offsets), pa.py_buffer(text)]).dictionary_encode()
+        found, before = words(column, NOT_SPACE, lower=False)
         if len(self.words) > MEMO_WORDS:
             self.words.clear()
             self.parts.clear()
         coded = []
-        for word in words.dictionary.to_pylist():
+        for word in found.dictionary.to_pylist():
             ids = self.words.get(word)
             if ids is None:
                 ids = self.words[word] = self._word(word)
             coded.append(ids)
         size = np.array([len(c) >> 2 for c in coded], np.int64)
         flat, at = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(size) - size
-        which = words.indices.to_numpy()
+        which = found.indices.to_numpy()
         each = size[which]
-        end = np.cumsum(each)
-        ids = flat[np.repeat(at[which] - end + each, each) + np.arange(end[-1])]
-        per_row = np.bincount(np.searchsorted(rows, starts, side="right") - 1, weights=each, minlength=len(rows) - 1)
-        return ids, per_row.astype(np.int64)
+        done = np.concatenate([[0], np.cumsum(each)])
+        return flat[ragged(at[which], each)], np.diff(done[before])
 
 
 @functools.lru_cache(maxsize=2)
