@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.llm import exact_dedup, license_scan, phrase_index, source_mix, token_counts, token_files
+from depotlens.llm import exact_dedup, language_id, license_scan, phrase_index, source_mix, token_counts, token_files
 from depotlens.session import ensure_checkpoint_dir
 from depotlens.sources.tables import read_table
 
@@ -54,3 +54,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat passages of the benchmark, and how much of them."""
     return phrase_index.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    return language_id.identify_languages(read_table(spark, data_dir, "documents"))
