@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.llm import exact_dedup, language_id, license_scan, phrase_index, source_mix, token_counts, token_files
+from depotlens.llm import exact_dedup, language_id, license_scan, phrase_index, source_mix, text_scores, token_counts, token_files
 from depotlens.session import ensure_checkpoint_dir
 from depotlens.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
     return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well four fifths of the documents predict every document, as words and as bytes."""
+    return text_scores.score_texts(read_table(spark, data_dir, "documents"))
