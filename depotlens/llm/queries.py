@@ -6,8 +6,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from depotlens.llm import exact_dedup, language_id, license_scan, phrase_index, source_mix, text_scores, token_counts, token_files
+from depotlens.llm import exact_dedup, language_id, license_scan, phrase_index, repeat_spans, source_mix, text_scores, token_counts, token_files
 from depotlens.session import ensure_checkpoint_dir
 from depotlens.sources.tables import read_table
 
@@ -64,3 +65,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well four fifths of the documents predict every document, as words and as bytes."""
     return text_scores.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once passages of 50 bytes or more that an earlier document has are removed."""
+    kept = repeat_spans.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
