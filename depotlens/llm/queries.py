@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import exact_dedup, language_id, license_scan, phrase_index, repeat_spans, source_mix, text_scores, token_counts, token_files
+from depotlens.llm import exact_dedup, language_id, license_scan, near_dedup, phrase_index, repeat_spans, source_mix, text_scores, token_counts, token_files
 from depotlens.session import ensure_checkpoint_dir
 from depotlens.sources.tables import read_table
 
@@ -72,3 +72,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeat_spans.remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies by shared pairs of words, and the one document that stays of each."""
+    return near_dedup.near_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
