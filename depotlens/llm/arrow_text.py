@@ -54,15 +54,16 @@ NOT_SPACE = ~byte_set(0x20, range(0x09, 0x0E))
 LETTER_OR_DIGIT = byte_set(range(0x30, 0x3A), range(0x61, 0x7B), range(0x80, 0x100))
 
 
-def words(column: pa.Array, inside: np.ndarray, lower: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
+def words(column: pa.Array, inside: np.ndarray, lower: bool = True, cuts=None) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of a text column, dictionary-encoded, and for each row the number of words before it.
 
-    A word is a longest run of bytes of `inside`; with `lower`, A-Z are lower-cased first."""
+    A word is a longest run of bytes of `inside`; with `lower`, A-Z are lower-cased first.  `cuts` may tell, from the bytes,
+    where else a word ends: one flag between each two bytes."""
     raw, rows = utf8(column)
     raw = lower_ascii(raw) if lower else raw
     inked = inside[raw]
     begins = inked.copy()
-    begins[1:] &= ~inked[:-1]
+    begins[1:] &= ~inked[:-1] if cuts is None else ~inked[:-1] | cuts(raw)
     heads = rows[:-1][np.diff(rows) > 0]
     begins[heads] = inked[heads]
     starts, text = np.flatnonzero(begins), raw[inked]
@@ -79,7 +80,9 @@ def word_hashes(found: pa.DictionaryArray) -> np.ndarray:
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indexes starts[i] .. starts[i] + sizes[i] - 1 of all i, one run after the other."""
     ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+    out = np.repeat(starts - ends + sizes, sizes)
+    out += np.arange(len(out))
+    return out
 
 
 def lower_ascii(raw: np.ndarray) -> np.ndarray:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm import huffman
-from depotlens.llm.arrow_text import id_and_text, slices_by_bytes, stored
+from depotlens.llm.arrow_text import id_and_text, slices_by_bytes, stored, utf8
 from depotlens.llm.word_tokens import word_tokens
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
+TEXT_BYTES = 1 << 23
 _BLOCKS = "shard int, start long, docs binary, sizes binary, bits binary, checkpoints binary"
 
 
@@ -37,15 +38,16 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids, sizes = word_tokens(definition.value).encode(batch.column(1))
-            ends = np.cumsum(sizes)
-            ids = np.insert(ids, ends, end_id)
-            at = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
-            packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(at * 4), pa.py_buffer(ids.astype("<u4"))])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(sizes), shard, np.int32)), pa.array(before + at[:-1]), batch.column(0),
-                 pa.array(sizes + 1), packed.cast(pa.binary())], ["shard", "start", "doc_id", "n_ids", "ids"])
-            before += int(at[-1])
+            for a, b in slices_by_bytes(utf8(batch.column(1))[1], TEXT_BYTES):
+                ids, sizes = word_tokens(definition.value).encode(batch.column(1)[a:b])
+                ends = np.cumsum(sizes)
+                ids = np.insert(ids, ends, end_id)
+                at = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+                packed = pa.BinaryArray.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(b - a, shard, np.int32)), pa.array(before + at[:-1]), batch.column(0)[a:b], pa.array(sizes + 1), packed],
+                    ["shard", "start", "doc_id", "n_ids", "ids"])
+                before += int(at[-1])
 
     coded = stored(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
                    .mapInArrow(tokenize, "shard int, start long, doc_id long, n_ids long, ids binary"))
@@ -53,7 +55,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            more = np.bincount(utf8(batch.column(0))[0].view("<u4"), minlength=len(total))
             more[:len(total)] += total
             total = more
         seen = np.flatnonzero(total)
@@ -75,7 +77,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
             for at in np.split(np.arange(len(shard)), np.flatnonzero(np.diff(shard)) + 1):
                 for a, b in slices_by_bytes(np.concatenate([[0], np.cumsum(sizes[at])]), BLOCK_IDS) if len(at) else ():
                     a, b = at[0] + a, at[0] + b
-                    bits, checkpoints = huffman.encode(np.frombuffer(b"".join(texts[a:b].to_pylist()), "<u4"), codes, lengths)
+                    bits, checkpoints = huffman.encode(utf8(texts[a:b])[0].view("<u4"), codes, lengths)
                     named = docs[a:b].fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
                     yield pa.RecordBatch.from_pylist([{
                         "shard": int(shard[a]), "start": first[int(shard[a])] + int(start[a]), "docs": named.tobytes(),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -13,17 +14,33 @@ from tokenizers import Tokenizer
 
 from depotlens.llm.arrow_text import NOT_SPACE, ragged, slices_by_bytes, utf8, words
 
-MEMO_WORDS = 1 << 20
+MEMO_WORDS = 1 << 19
 BATCH_BYTES = 1 << 20
 # Words of Latin letters, digits and signs, without control characters, other spaces or the start of a special token.
 _PLAIN = regex.compile(r"(?:(?!<\|)[\x21-\x7E\xA1-\xFF])+")
+# Bytes by kind: letters, digits, signs, and the rest, whose characters only the tokenizer's pattern can tell apart.
+_LETTER, _DIGIT, _SIGN, _REST = 1, 2, 3, 0
+_KIND = np.full(256, _SIGN, np.uint8)
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+_KIND[0x30:0x3A] = _DIGIT
+_KIND[0x80:] = _REST
 
 
-def _byte_letters() -> list[str]:
+def _pattern_cuts(raw: np.ndarray) -> np.ndarray:
+    """Between which bytes the tokenizer's pattern surely ends a match: where letters, digits and signs meet.
+
+    Not after an apostrophe, which may take the next letters with it, and not beside characters of unclear kind."""
+    kind = _KIND[raw]
+    latin = np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7))
+    kind[latin] = kind[latin + 1] = _LETTER
+    return (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & (raw[:-1] != 0x27)
+
+
+def _byte_letters() -> dict[int, str]:
     """The printable letter that byte-level models write for each byte."""
     kept = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     spare = iter(range(0x100, 0x200))
-    return [chr(b) if b in kept else chr(next(spare)) for b in range(256)]
+    return {b: chr(b) if b in kept else chr(next(spare)) for b in range(256)}
 
 
 class WordTokens:
@@ -44,23 +61,19 @@ class WordTokens:
         if self.by_word:
             self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
             self.letters = _byte_letters()
-            self.parts: dict[str, list[int]] = {}
             self.words: dict[bytes, bytes] = {}
 
-    def _part(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
-        if ids is None:
-            text = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
-            ids = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(text)]
-        return ids
-
     def _word(self, word: bytes) -> bytes:
+        tokenize = self.tokenizer.model.tokenize
+        if word.isalpha() and word.islower():
+            return array("I", [t.id for t in tokenize(word.decode())]).tobytes()
         text = word.decode()
-        if _PLAIN.fullmatch(text):
-            ids = list(chain.from_iterable(map(self._part, self.pattern.findall(text.lower()))))
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, np.uint32).tobytes()
+        if text.isalpha() and max(text) < "\u0100":
+            return array("I", [t.id for t in tokenize(text.lower().encode().decode("latin-1").translate(self.letters))]).tobytes()
+        if not _PLAIN.fullmatch(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        parts = self.pattern.findall(text.lower())
+        return array("I", [t.id for p in parts for t in tokenize(p.encode().decode("latin-1").translate(self.letters))]).tobytes()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the number of ids of each text."""
@@ -70,10 +83,10 @@ class WordTokens:
             for a, b in slices_by_bytes(rows, BATCH_BYTES):
                 coded += [e.ids for e in self.tokenizer.encode_batch(texts[a:b], add_special_tokens=False)]
             return np.fromiter(chain.from_iterable(coded), np.uint32), np.array([len(c) for c in coded], np.int64)
-        found, before = words(column, NOT_SPACE, lower=False)
+        special = b"<|" in utf8(column)[0].tobytes()  # such tokens are looked for in words as they stand
+        found, before = words(column, NOT_SPACE, lower=not special, cuts=None if special else _pattern_cuts)
         if len(self.words) > MEMO_WORDS:
             self.words.clear()
-            self.parts.clear()
         coded = []
         for word in found.dictionary.to_pylist():
             ids = self.words.get(word)
