@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from depotlens.llm.arrow_text import id_and_text, long_column, ragged, slices_by_bytes, stored, utf8
 
 ANCHOR = 16
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 STEP = 0x5851F42D4C957F2D
 STEP_BACK = pow(STEP, -1, 1 << 64)
-_FRAGMENTS = "bucket long, block long, anchors binary, sizes binary, owners binary, uses binary, places binary, text binary, rows binary, spans binary"
+_FRAGMENTS = "bucket long, block long, fragments long, places long, facts binary, text binary, rows binary, spans binary"
 _CODEC = pa.Codec("zstd", 1)
 
 
@@ -72,48 +72,75 @@ def _packed(*columns: np.ndarray) -> bytes:
     return np.stack([c.astype(np.int64) for c in columns]).tobytes()
 
 
+def _squeezed(*columns: np.ndarray) -> bytes:
+    """Whole numbers as compressed steps, byte by byte of equal rank, so that small steps take little room."""
+    steps = np.concatenate([np.diff(c.astype(np.int64), prepend=0) for c in columns])
+    return _CODEC.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T), asbytes=True)
+
+
+def _spread(packed: bytes, *sizes: int) -> list[np.ndarray]:
+    """The columns that _squeezed packed, given their lengths."""
+    total = sum(sizes)
+    steps = np.ascontiguousarray(np.frombuffer(_CODEC.decompress(packed, 8 * total, asbytes=True), np.uint8).reshape(8, total).T).view(np.int64)[:, 0]
+    return [np.cumsum(c) for c in np.split(steps, np.cumsum(sizes)[:-1])]
+
+
+def _fragment_hashes(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, letters: np.ndarray, forth: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each fragment, the same wherever it stands."""
+    sums = letters[raw]
+    sums *= forth[:len(raw)]
+    np.cumsum(sums, out=sums)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return (sums[starts + sizes - 1] - before) * back[starts]
+
+
 def _cut(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per block and bucket with the fragments to compare, and one with the block's own documents and findings.
+    """One row per batch and bucket with the fragments to compare, and one with the batch's own documents and findings.
 
-    Of equal fragments in a block, only those of the first document are sent: the others have found their earlier match."""
+    Of equal fragments in a batch, only those of the first document are sent: the others have found their earlier match."""
     letters = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
     forth, back = _powers(STEP, BLOCK_BYTES), _powers(STEP_BACK, BLOCK_BYTES)
     block = TaskContext.get().partitionId() << 32
-    schema = pa.schema([(n, pa.int64() if n in ("bucket", "block") else pa.binary()) for n in (c.split()[0] for c in _FRAGMENTS.split(", "))])
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in _FRAGMENTS.split(", "))])
     for batch in batches:
         ids, marks = long_column(batch, "doc_id"), long_column(batch, "mark")
-        for a, b in slices_by_bytes(utf8(batch.column(1))[1], BLOCK_BYTES):
-            raw, rows = utf8(batch.column(1)[a:b])
+        text, rows = utf8(batch.column(1))
+        cuts = []
+        for a, b in slices_by_bytes(rows, BLOCK_BYTES):
+            raw = text[rows[a]:rows[b]]
             if len(raw) > len(forth):
                 forth, back = _powers(STEP, len(raw)), _powers(STEP_BACK, len(raw))
-            starts, sizes, anchors = fragments(raw, rows, length)
-            row = np.searchsorted(rows, starts, side="right") - 1
-            owner = ids[a:b][row]
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[raw] * forth[:len(raw)])])
-            same = (sums[starts + sizes] - sums[starts]) * back[starts] if len(starts) else sums[:0]
-            order = np.lexsort((owner, same))
-            head = np.flatnonzero(np.diff(same[order], prepend=~same[order[:1]]) != 0)
-            uses = np.diff(np.append(head, len(order)))
-            later = owner[order] > np.repeat(owner[order[head]], uses)
-            done = order[later]
-            spans = _packed(row[done], starts[done] - rows[row[done]], starts[done] - rows[row[done]] + sizes[done])
-            first, uses = order[head], np.add.reduceat(~later, head) if len(head) else uses
-            order = order[~later]
-            bucket = (anchors[first].astype(np.uint64) * MIX >> np.uint64(32)).astype(np.int64) % buckets
-            deal = np.lexsort((starts[first], bucket))
-            use_at = np.cumsum(uses) - uses
-            empty = dict.fromkeys(schema.names)
-            out = [empty | {"bucket": -1 - block % buckets, "block": block, "rows": _packed(ids[a:b], marks[a:b]), "spans": spans}]
-            for part in np.split(deal, np.flatnonzero(np.diff(bucket[deal])) + 1):
-                if len(part):
-                    at, every = first[part], order[ragged(use_at[part], uses[part])]
-                    out.append(empty | {
-                        "bucket": bucket[part[0]], "block": block, "anchors": anchors[at].tobytes(), "sizes": sizes[at].astype(np.uint16).tobytes(),
-                        "owners": owner[at].tobytes(), "uses": uses[part].astype(np.uint32).tobytes(),
-                        "places": np.stack([row[every], starts[every] - rows[row[every]]]).astype(np.uint32).tobytes(),
-                        "text": _CODEC.compress(raw[ragged(starts[at], sizes[at])], asbytes=True)})
-            yield pa.RecordBatch.from_pylist(out, schema)
-            block += 1
+            starts, sizes, anchors = fragments(raw, rows[a:b + 1] - rows[a], length)
+            cuts.append((starts + rows[a], sizes, anchors, _fragment_hashes(raw, starts, sizes, letters, forth, back)))
+        if not cuts:
+            continue
+        starts, sizes, anchors, same = (np.concatenate(c) for c in zip(*cuts))
+        row = np.searchsorted(rows, starts, side="right") - 1
+        owner = ids[row]
+        order = np.argsort(owner, kind="stable") if (np.diff(ids) < 0).any() else np.arange(len(owner))
+        order = order[np.argsort(same[order], kind="stable")]
+        head = np.flatnonzero(np.diff(same[order], prepend=~same[order[:1]]) != 0)
+        uses = np.diff(np.append(head, len(order)))
+        later = owner[order] > np.repeat(owner[order[head]], uses)
+        done = order[later]
+        inside = starts - rows[row]
+        spans = _packed(row[done], inside[done], inside[done] + sizes[done])
+        first, uses = order[head], np.add.reduceat(~later, head) if len(head) else uses
+        order = order[~later]
+        bucket = (anchors[first].astype(np.uint64) * MIX >> np.uint64(32)).astype(np.int64) % buckets
+        deal = np.lexsort((starts[first], bucket))
+        use_at = np.cumsum(uses) - uses
+        empty = dict.fromkeys(schema.names)
+        yield pa.RecordBatch.from_pylist([empty | {"bucket": -1 - block % buckets, "block": block, "rows": _packed(ids, marks), "spans": spans}], schema)
+        for part in np.split(deal, np.flatnonzero(np.diff(bucket[deal])) + 1):
+            if len(part):
+                at, every = first[part], order[ragged(use_at[part], uses[part])]
+                yield pa.RecordBatch.from_pylist([empty | {
+                    "bucket": bucket[part[0]], "block": block, "fragments": len(at), "places": len(every),
+                    "facts": _squeezed(owner[at], anchors[at] >> np.uint32(8), sizes[at], uses[part], row[every], inside[every]),
+                    "text": _CODEC.compress(text[ragged(starts[at], sizes[at])], asbytes=True)}], schema)
+        block += 1
 
 
 def earlier_strings(text: np.ndarray, starts: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
@@ -138,11 +165,10 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     parts = table.filter(pc.is_null(table["rows"])).to_pylist()
     if not parts:
         return listed
-    join = lambda name, kind: np.concatenate([np.frombuffer(p[name], kind) for p in parts])
-    anchors, sizes, owners, uses = join("anchors", np.uint32), join("sizes", np.uint16).astype(np.int64), join("owners", np.int64), join("uses", np.uint32).astype(np.int64)
-    places = np.concatenate([np.frombuffer(p["places"], np.uint32).reshape(2, -1) for p in parts], axis=1).astype(np.int64)
-    blocks = np.repeat([p["block"] for p in parts], [len(p["sizes"]) // 2 for p in parts])
-    text = np.frombuffer(b"".join(_CODEC.decompress(p["text"], int(np.frombuffer(p["sizes"], np.uint16).sum(dtype=np.int64)), asbytes=True) for p in parts), np.uint8)
+    columns = [_spread(p["facts"], *[p["fragments"]] * 4, *[p["places"]] * 2) for p in parts]
+    text = np.frombuffer(b"".join(_CODEC.decompress(p["text"], int(c[2].sum()), asbytes=True) for p, c in zip(parts, columns)), np.uint8)
+    blocks = np.repeat([p["block"] for p in parts], [p["fragments"] for p in parts])
+    owners, anchors, sizes, uses, *places = (np.concatenate(c) for c in zip(*columns))
     at, use_at = np.cumsum(sizes) - sizes, np.cumsum(uses) - uses
 
     def shared(group: np.ndarray, among: np.ndarray) -> np.ndarray:
