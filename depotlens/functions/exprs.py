@@ -96,7 +96,7 @@ def exact_mean_rounded(c, digits: int) -> Column:
     A float mean can sit one ulp either side of a tie such as 6.975, so the rounded value would
     depend on summation order; the decimal sum makes the result independent of partitioning."""
     x = col_of(c)
-    total = F.sum(x.cast("decimal(30,6)"))
+    total = F.sum(x.cast("decimal(20,6)"))
     n = F.count(x)
     return F.when(n == 0, F.lit(None).cast("double")).otherwise(
-        F.bround(total / n.cast("decimal(20,0)"), digits).cast("double"))
+        F.bround(total / n.cast("decimal(10,0)"), digits).cast("double"))

@@ -23,7 +23,7 @@ from ..operators.ordering import top_k
 from ..session import ensure_checkpoint_dir
 
 _COMBO = ["_k", "_restart"]
-CANDIDATE_POOL = 256
+SETTLED = 1e-20  # squared shift below which a centre stands still: sums in another order differ by more than 0
 
 
 def _sq_dist(x: Column, c: Column) -> Column:
@@ -64,22 +64,17 @@ def _means(assigned: DataFrame, group: Sequence[str], dim: int) -> DataFrame:
 
 
 def _init(points: DataFrame, group: Sequence[str], ks: Sequence[int], restarts: int, seed: int) -> DataFrame:
+    """Starting centres: for each restart a seeded draw from all distinct points of the group, whose first k serve each k."""
     distinct = points.groupBy(*group, "x").agg(F.min("_id").alias("_pid"))
-    n_distinct = distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("_nd"))
-    pool = top_k(distinct.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_pid"))), group,
-                 [F.col("_h"), F.col("_pid")], CANDIDATE_POOL, "_pool_rank").drop("_pool_rank", "_h")
-    combos = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(r).alias("r")) for k in ks for r in range(restarts)])
-    spread = (pool.withColumn("_combo", F.explode(combos))
-              .select(*group, "x", "_pid", F.col("_combo.k").alias("_k"), F.col("_combo.r").alias("_restart"))
-              .join(n_distinct, list(group))
-              .withColumn("_h", F.xxhash64(F.lit(seed), F.col("_k"), F.col("_restart"), F.col("_pid"))))
-    chosen = top_k(spread, [*group, *_COMBO], [F.col("_h"), F.col("_pid")], max(ks), "cluster")
-    chosen = chosen.filter(F.col("cluster") <= F.least(F.col("_k"), F.col("_nd")))
+    drawn = (distinct.withColumn("_restart", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))))
+             .withColumn("_h", F.xxhash64(F.lit(seed), F.col("_restart"), F.col("_pid"))))
+    chosen = top_k(drawn, [*group, "_restart"], [F.col("_h"), F.col("_pid")], max(ks), "cluster")
+    chosen = chosen.withColumn("_k", F.explode(F.array(*map(F.lit, ks)))).filter(F.col("cluster") <= F.col("_k"))
     return chosen.select(*group, *_COMBO, F.col("cluster").cast("int"), F.col("x").alias("c"))
 
 
 def kmeans_groups(points: DataFrame, group: Sequence[str], id_col: str, features: str, ks: Sequence[int],
-                  restarts: int = 10, max_iter: int = 300, seed: int = 42, tol: float = 0.0):
+                  restarts: int = 10, max_iter: int = 300, seed: int = 42, tol: float = SETTLED):
     """Cluster `features` (array<double>) within each group for every k in `ks`, best of `restarts` starts.
 
     Returns (assignments, centroids, costs):

@@ -205,10 +205,10 @@ def late_parcel_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct parcel codes per shipper and month (HyperLogLog++, 1% relative error)."""
+    """Approximate distinct parcel codes per shipper and month (HyperLogLog sketch, about 1% relative error; small groups are near exact)."""
     rows = dated(parcels(spark, base_dir)).filter(F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id", "month").agg(
-        F.approx_count_distinct("package_id", 0.01).cast("long").alias("parcels_estimate"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("package_id", 14)), F.lit(0)).cast("long").alias("parcels_estimate"))
 
 
 def parcel_weight_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

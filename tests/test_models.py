@@ -103,7 +103,7 @@ def test_kernel_classifier_separates_rings(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_anomaly_status_counts_and_ranking_agree_with_summary(spark, scale):
-    from conftest import data_dir
+    from table_checks import data_dir
     from depotlens.plans import anomalies
 
     base = data_dir(scale)
@@ -131,7 +131,7 @@ def test_anomaly_status_counts_and_ranking_agree_with_summary(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_customer_segment_pca_matches_numpy(spark, scale):
-    from conftest import data_dir
+    from table_checks import data_dir
     from depotlens.plans import segments
 
     base = data_dir(scale)

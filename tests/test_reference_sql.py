@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 
 CASES = [
     ("sku_sheets", "sku_sheet_cleaning"),

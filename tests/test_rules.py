@@ -5,6 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from depotlens.functions.exprs import exact_mean_rounded
 from depotlens.plans import dispatch, inventory, packages, pricing, slotting
 from depotlens.plans.sku_sheets import clean_sku_lines
 
@@ -120,3 +121,9 @@ def test_request_flags_need_exact_yes(spark):
                                                                    "redelivery string, sameday string")
     r = pricing.request_features(df).first()
     assert (r["remote_flag"], r["cod_flag"], r["insurance_flag"], r["redelivery_flag"], r["sameday_flag"]) == (1, 0, 0, 0, 0)
+
+
+def test_mean_is_rounded_once(spark):
+    rows = [(0.25,)] * 3999 + [(0.55,), (0.55,)]  # 4,001 rows that sum to 1,000.85
+    df = spark.createDataFrame(rows, "w double")
+    assert df.agg(exact_mean_rounded(F.col("w"), 4)).first()[0] == 0.2501
