@@ -66,7 +66,7 @@ def learn_tree(rows: DataFrame, depth: int = DEPTH, rarest: float = RAREST) -> C
     levels = []
     for d in range(depth + 1):
         own = kept[kept["depth"] == d]
-        counts = np.zeros((max(len(own), d == 0), 256), np.int64)
+        counts = np.zeros((max(len(own), int(d == 0)), 256), np.int64)
         for k, (following, n) in enumerate(zip(own["next"], own["n"])):
             counts[k, np.asarray(following, np.int64)] = n
         levels.append((own["context"].to_numpy(np.int64) if len(own) or d else np.zeros(1, np.int64), counts))
