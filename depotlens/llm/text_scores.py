@@ -17,6 +17,7 @@ from depotlens.llm.context_tree import ContextTree, with_ends
 from depotlens.llm.language_id import id_remainder
 
 BLOCK_BYTES = 1 << 24
+COUNTED_BYTES = 1 << 22
 BLOCKS_PER_BUCKET = 4
 DEPTH = 5
 RAREST = 2.0 ** -15  # contexts rarer than this share of all positions stay with their parent; so at most 1/RAREST are kept a depth
@@ -32,7 +33,7 @@ def byte_counts(rows: DataFrame, depth: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = utf8(batch.column(1))[1]
-            for a, b in slices_by_bytes(at, BLOCK_BYTES):
+            for a, b in slices_by_bytes(at, COUNTED_BYTES):
                 raw, part = utf8(batch.column(1)[a:b])
                 padded, _ = with_ends(lower_ascii(raw), part, depth)
                 padded = np.append(padded, np.uint8(0)) if depth == 0 else padded
