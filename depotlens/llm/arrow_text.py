@@ -9,11 +9,12 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.session import ensure_checkpoint_dir, ship_package
 
+FILTER_WORDS = 1 << 17
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -125,3 +126,19 @@ def stored(df: DataFrame) -> DataFrame:
     with shuffles_removed(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def probably_in(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """Rows whose key may be among the wanted ones, with nearly all others gone before they are shuffled.
+
+    Keys are hashed onto a bitmap that is broadcast: at most FILTER_WORDS rows of 64 bits, however many keys there are.
+    A row with a wanted key always stays.  Some others stay too, more of them as the bitmap fills, so a join must follow."""
+    def word_and_bit(column: str) -> tuple[Column, Column]:
+        place = F.xxhash64(column)
+        return F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS)), place.bitwiseAND(63).cast("int")
+
+    word, bit = word_and_bit(wanted_key)
+    bitmap = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("filter_bits"))
+    word, bit = word_and_bit(key)
+    return (df.withColumn("key_word", word).join(F.broadcast(bitmap), F.col("key_word") == F.col("filter_word"))
+            .filter(F.getbit("filter_bits", bit) == 1).select(*df.columns))

@@ -7,6 +7,7 @@ between components is lost, while a large group of near copies costs one compari
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.arrow_text import NOT_SPACE, id_and_text, slices_by_bytes, stored, utf8, word_hashes, words
+from depotlens.llm.arrow_text import NOT_SPACE, id_and_text, probably_in, slices_by_bytes, stored, utf8, word_hashes, words
 from depotlens.llm.components import connected_components
 
 BANDS, ROWS = 40, 5  # two documents at similarity 0.8 miss every band once in eight million times
 SKETCH_BITS = 512
+SET_BITS = 1024
 BLOCK_BYTES = 1 << 23
 _RNG = np.random.default_rng(11)
 MULTIPLIERS = _RNG.integers(0, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,10 +62,21 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity_bitmap(values: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap in which a bit is set if an odd number of values fall on it."""
+    return np.packbits(np.bincount((values >> np.uint64(33)).astype(np.int64) % size, minlength=size).astype(np.uint8) & 1).view(np.int64)
+
+
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """MinHash samples folded into a parity bitmap: a bit is set if an odd number of samples fall on it."""
-    bits = (_mixed(samples + np.arange(len(samples), dtype=np.uint64) * MIX) >> np.uint64(55)).astype(np.int64) % SKETCH_BITS
-    return np.packbits(np.bincount(bits, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+    """MinHash samples folded into a parity bitmap."""
+    return parity_bitmap(_mixed(samples + np.arange(len(samples), dtype=np.uint64) * MIX), SKETCH_BITS)
+
+
+def set_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A whole shingle set folded into a parity bitmap.
+
+    Shingles in both of two sets cancel out, so their bitmaps never differ in more bits than the sets do in shingles."""
+    return parity_bitmap(shingles, SET_BITS)
 
 
 def most_odd_bits(similarity: float) -> int:
@@ -76,8 +89,9 @@ def most_odd_bits(similarity: float) -> int:
     return int(np.ceil(expected(differing + spread) + 6 * np.sqrt(expected(differing + spread)) / 2))
 
 
-def odd_bits(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+def odd_bits(a: Column, b: Column, bits: int) -> Column:
+    """In how many bits two bitmaps differ."""
+    return reduce(Column.__add__, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(bits // 64)))
 
 
 def _describe(size: int):
@@ -91,8 +105,8 @@ def _describe(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(node + np.arange(b - a)), batch.column(0)[a:b], batch.column(2)[a:b], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                     pa.array([odd_sketch(s) for s in samples], pa.list_(pa.int64()))],
-                    ["node", "doc_id", "mark", "n_shingles", "set_key", "bands", "sketch"])
+                     pa.array([odd_sketch(s) for s in samples], pa.list_(pa.int64())), pa.array([set_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                    ["node", "doc_id", "mark", "n_shingles", "set_key", "bands", "sketch", "whole"])
                 node += b - a
     return describe
 
@@ -116,30 +130,34 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     component_id is null.  Rows that repeat an id are separate documents, each kept if its group is named after that id.
     An empty table gives an empty result."""
     rows = id_and_text(docs, id_col, text_col).withColumn("mark", F.xxhash64("text"))
-    every = stored(rows.mapInArrow(_describe(shingle_words), "node long, doc_id long, mark long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"))
+    every = stored(rows.mapInArrow(_describe(shingle_words), "node long, doc_id long, mark long, n_shingles long, set_key binary, bands array<long>, sketch array<long>, whole array<long>"))
     least_id = F.min(F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")))
     classes = stored(every.filter("n_shingles > 0").groupBy("set_key").agg(F.min("node").alias("node"), least_id.alias("least")))
-    one_each = stored(every.join(classes.select("node", "least"), "node").select("node", "doc_id", "mark", "n_shingles", "least", "bands", "sketch"))
 
-    placed = one_each.select("node", F.explode("bands").alias("bucket"))
+    # Both uses of the placed rows read one shuffle.
+    placed = every.join(classes.select("node"), "node").select("node", F.explode("bands").alias("bucket")).repartition("bucket")
     shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("bucket")
-    members = stored(placed.join(stored(shared), "bucket"))
-    wanted = stored(members.select("node").distinct().join(one_each.select("node", "doc_id", "mark"), "node"))
-    named = rows.withColumnRenamed("doc_id", "id").withColumnRenamed("mark", "text_mark")
+    members = stored(placed.join(shared, "bucket"))
+    about = stored(members.select("node").distinct().join(every.select("node", "doc_id", "mark", "n_shingles", "sketch", "whole"), "node")
+                   .join(classes.select("node", "least"), "node"))
+    wanted = about.select("node", "doc_id", "mark")
+    named = probably_in(rows, "mark", wanted, "mark").withColumnRenamed("doc_id", "id").withColumnRenamed("mark", "text_mark")
     sets = stored(named.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_mark") == F.col("mark")))
                   .select("node", "text").mapInArrow(_spell(shingle_words), "node long, shingles array<long>"))
-    about = one_each.select("node", "n_shingles", "least", "sketch")
     limit = most_odd_bits(percent / 100)
 
     def side(name: str) -> DataFrame:
-        return about.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
+        return about.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"), F.col("whole").alias(f"w_{name}"))
 
     def may_link() -> Column:
-        return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (odd_bits(F.col("s_a"), F.col("s_b")) <= limit))
+        return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                & ((100 + percent) * odd_bits(F.col("w_a"), F.col("w_b"), SET_BITS) <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+                & (odd_bits(F.col("s_a"), F.col("s_b"), SKETCH_BITS) <= limit))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        full = (pairs.select("a", "b").distinct().join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+        pairs = stored(pairs.select("a", "b").distinct())
+        full = (pairs.join(probably_in(sets, "node", pairs, "a").select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+                .join(probably_in(sets, "node", pairs, "b").select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
                 .withColumn("both", F.size(F.array_intersect("x", "y"))))
         return full.filter(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
 
