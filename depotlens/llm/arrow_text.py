@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -27,6 +29,20 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
+def tidied(work: Callable) -> Callable:
+    """The same function over Arrow batches, which hands unused memory back to the system when its task ends.
+
+    Spark keeps Python workers from task to task.  Without this, each would hold on to the most that any stage needed."""
+    @functools.wraps(work)
+    def tidy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+    return tidy
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column laid end to end, and the row offsets into them (one more than rows)."""
     if isinstance(column, pa.ChunkedArray):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm import byte_gru
-from depotlens.llm.arrow_text import id_and_text, slices_by_bytes, utf8
+from depotlens.llm.arrow_text import id_and_text, slices_by_bytes, tidied, utf8
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -62,6 +62,7 @@ def identify_languages(docs: DataFrame, held_out_remainder: int = 2, divisor: in
     net = byte_gru.train([s.encode() for s in sample["snippet"]], sample["lang"].map(languages.index).to_numpy(np.int64),
                          len(languages)) if languages else None
 
+    @tidied
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices_by_bytes(utf8(batch.column(1))[1], GROUP_BYTES):

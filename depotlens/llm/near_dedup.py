@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.arrow_text import NOT_SPACE, id_and_text, probably_in, slices_by_bytes, stored, utf8, word_hashes, words
+from depotlens.llm.arrow_text import NOT_SPACE, id_and_text, probably_in, slices_by_bytes, stored, tidied, utf8, word_hashes, words
 from depotlens.llm.components import connected_components
 
 BANDS, ROWS = 40, 5  # two documents at similarity 0.8 miss every band once in eight million times
@@ -95,6 +95,7 @@ def odd_bits(a: Column, b: Column, bits: int) -> Column:
 
 
 def _describe(size: int):
+    @tidied
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node = TaskContext.get().partitionId() << 33
         for batch in batches:
@@ -112,6 +113,7 @@ def _describe(size: int):
 
 
 def _spell(size: int):
+    @tidied
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices_by_bytes(utf8(batch.column(1))[1], BLOCK_BYTES):

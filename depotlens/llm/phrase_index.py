@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.arrow_text import (LETTER_OR_DIGIT, id_and_text, long_column, ragged, slices_by_bytes, stored, utf8,
+from depotlens.llm.arrow_text import (LETTER_OR_DIGIT, id_and_text, long_column, ragged, slices_by_bytes, stored, tidied, utf8,
                                       word_hashes, words)
 
 BLOCK_BYTES = 1 << 23
@@ -22,6 +22,7 @@ QUERY_ITEMS = 4096
 MOST_CANDIDATES = 1 << 22
 
 
+@tidied
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One index row per block.  Positions count the block's words; within a term only their steps are stored."""
     block = TaskContext.get().partitionId() << 32
@@ -97,6 +98,7 @@ def phrase_matches(index: DataFrame, items: DataFrame, length: int = 10, slack:
     """Documents that hold a run of `length` words of an item: block, row, the words' positions, the items' ids.
 
     Items are the query set.  They are packed into rows of at most QUERY_ITEMS, and each such row meets each block once."""
+    @tidied
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, batch.num_rows, QUERY_ITEMS):
@@ -105,6 +107,7 @@ def phrase_matches(index: DataFrame, items: DataFrame, length: int = 10, slack:
                 yield pa.RecordBatch.from_pydict({"items": [batch.column(0)[a:a + QUERY_ITEMS].to_pylist()],
                                                   "item_before": [before.astype("<i8").tobytes()], "item_terms": [terms.tobytes()]})
 
+    @tidied
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
@@ -154,6 +157,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, id_col: s
     document is hit."""
     index = positional_index(docs, id_col, text_col)
 
+    @tidied
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, ids, before in zip(*(c.to_pylist() for c in batch.columns)):

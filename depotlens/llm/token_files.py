@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm import huffman
-from depotlens.llm.arrow_text import id_and_text, slices_by_bytes, stored, utf8
+from depotlens.llm.arrow_text import id_and_text, slices_by_bytes, stored, tidied, utf8
 from depotlens.llm.word_tokens import word_tokens
 
 BLOCK_IDS = 1 << 18
@@ -35,6 +35,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
 
+    @tidied
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -52,6 +53,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     coded = stored(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
                    .mapInArrow(tokenize, "shard int, start long, doc_id long, n_ids long, ids binary"))
 
+    @tidied
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
@@ -69,6 +71,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     lengths = huffman.code_lengths(tally)
     first = dict(zip(shards["shard"].tolist(), (shards["n"].cumsum() - shards["n"]).tolist()))
 
+    @tidied
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = huffman.canonical_codes(lengths)
         for batch in batches:
@@ -97,6 +100,7 @@ def read_token_file(spark: SparkSession, path: str, with_ids: bool = True) -> Da
     lengths = np.zeros(int(book["id"].max()) + 1 if len(book) else 1, np.uint8)
     lengths[book["id"].to_numpy(np.int64)] = book["code_length"].to_numpy(np.uint8)
 
+    @tidied
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, width = huffman.decoding_table(lengths)
         for batch in batches:
