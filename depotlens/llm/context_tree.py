@@ -6,6 +6,8 @@ either describes the training text; both depend on counts alone, so counts gathe
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 
@@ -113,3 +115,107 @@ def with_ends(raw: np.ndarray, rows: np.ndarray, depth: int) -> tuple[np.ndarray
     padded = np.zeros(len(raw) + depth * len(rows), np.uint8)
     padded[np.arange(len(raw)) + np.repeat(depth * np.arange(1, len(rows)), sizes)] = raw
     return padded, starts
+
+
+class Counts(NamedTuple):
+    """Choices seen at one depth.  Keys are sorted: the context, then the choice in the lowest byte.
+
+    Beside its own zeros and ones, a choice has those of its rare child contexts, and the log probability of the training
+    text under all others."""
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    rare_zeros: np.ndarray
+    rare_ones: np.ndarray
+    below: np.ndarray
+
+
+class Nodes(NamedTuple):
+    """Choices of one depth for scoring: the mixed estimate of a one so far, the weight left for longer contexts, and what
+    rare contexts below estimate."""
+    keys: np.ndarray
+    mixed: np.ndarray
+    left: np.ndarray
+    rare: np.ndarray
+
+
+def added_up(keys: np.ndarray, *columns: np.ndarray) -> Counts:
+    """Sums of each column over equal keys."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return Counts(distinct, *(np.bincount(place, c, len(distinct)).astype(np.float64) for c in columns))
+
+
+def _choice(grams: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Key and outcome of the k-th choice of each gram's last byte, given the bytes before it."""
+    last = grams & 255
+    return grams - last + ((256 | last) >> (8 - k)), (last >> (7 - k)) & 1
+
+
+def _at_depth(keys: np.ndarray, depth: int) -> np.ndarray:
+    return keys & ((1 << 8 * (depth + 1)) - 1)
+
+
+def deepest_counts(grams: np.ndarray, n: np.ndarray) -> Counts:
+    """The choices of all grams that were seen; n tells how often."""
+    grams, n = grams[n > 0], n[n > 0]
+    keys, ones = (np.concatenate(c) for c in zip(*(_choice(grams, k) for k in range(8))))
+    n, none = np.tile(n, 8), np.zeros(len(keys))
+    return added_up(keys, n * (1 - ones), n * ones, none, none, none)
+
+
+def _weighed(level: Counts, deepest: bool, root: bool, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which contexts are seen `least` times, the log probability of the text under each choice, and its own estimate's weight."""
+    head = np.flatnonzero(np.diff(level.keys >> 8, prepend=-1))  # every byte starts with choice 1, so it counts the context
+    seen = (level.zeros + level.ones)[head]
+    kept = np.repeat((seen >= least) | root, np.diff(np.append(head, len(level.keys))))
+    here = _block_log_probability(level.zeros, level.ones)
+    if deepest:
+        return kept, here, np.ones(len(here))
+    both = np.logaddexp(here, level.below + _block_log_probability(level.rare_zeros, level.rare_ones)) - np.log(2)
+    return kept, both, np.exp(here - np.log(2) - both)
+
+
+def parent_counts(level: Counts, depth: int, deepest: bool, least: int) -> Counts:
+    """The choices one byte of context up, as far as this level's contexts tell."""
+    kept, both, _ = _weighed(level, deepest, False, least)
+    return added_up(_at_depth(level.keys, depth - 1), level.zeros, level.ones, np.where(kept, 0, level.zeros),
+                    np.where(kept, 0, level.ones), np.where(kept, both, 0))
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is, and whether it is there at all."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def mixed_nodes(level: Counts, depth: int, deepest: bool, least: int, above: Nodes | None) -> Nodes:
+    """The level ready for scoring, given the one above it (None at the root)."""
+    kept, _, stop = _weighed(level, deepest, depth == 0, least)
+    level, stop = Counts(*(c[kept] for c in level)), stop[kept]
+    mixed, left = np.zeros(len(stop)), np.ones(len(stop))
+    if above is not None:
+        parent, _ = _find(above.keys, _at_depth(level.keys, depth - 1))
+        mixed, left = above.mixed[parent], above.left[parent]
+    return Nodes(level.keys, mixed + left * stop * (level.ones + 0.5) / (level.zeros + level.ones + 1), left * (1 - stop),
+                 (level.rare_ones + 0.5) / (level.rare_zeros + level.rare_ones + 1))
+
+
+def gram_scores(grams: np.ndarray, levels: list[Nodes]) -> np.ndarray:
+    """log10 probability of each gram's last byte, given the bytes before it.  levels: for depth 0, 1, ..."""
+    out = np.zeros(len(grams))
+    for k in range(8):
+        keys, ones = _choice(grams, k)
+        chance, open_, mixed, left, rare = np.full(len(grams), 0.5), np.arange(len(grams)), 0.0, 1.0, 0.5
+        for depth, level in enumerate(levels):
+            wanted = _at_depth(keys[open_], depth)
+            at, there = _find(level.keys, wanted)
+            # A choice that a known context never met is even; an unknown context is as good as the rare ones.
+            _, known = _find(level.keys, wanted - (wanted & 255) + 1)
+            chance[open_] = mixed + left * np.where(known, 0.5, rare)
+            open_, at = open_[there], at[there]
+            mixed, left, rare = level.mixed[at], level.left[at], level.rare[at]
+        chance[open_] = mixed
+        out += np.log10(np.where(ones == 1, chance, 1 - chance))
+    return out

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -13,14 +14,20 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.arrow_text import (NOT_SPACE, id_and_text, long_column, lower_ascii, slices_by_bytes, stored, utf8,
                                       word_hashes, words)
-from depotlens.llm.context_tree import ContextTree, with_ends
+from depotlens.llm.context_tree import Counts, Nodes, deepest_counts, gram_scores, mixed_nodes, parent_counts, with_ends
 from depotlens.llm.language_id import id_remainder
 
 BLOCK_BYTES = 1 << 24
 COUNTED_BYTES = 1 << 22
 BLOCKS_PER_BUCKET = 4
 DEPTH = 5
-RAREST = 2.0 ** -15  # contexts rarer than this share of all positions stay with their parent; so at most 1/RAREST are kept a depth
+NEAR = 3
+LEAST_SEEN = 2  # contexts seen less often are pooled below their parent
+PART_GRAMS = 1 << 18
+BUCKET_GRAMS = 1 << 20
+LEAST_PARTS = 16
+MIX = np.uint64(0x9E3779B97F4A7C15)
+_DEALT = "bucket long, block long, grams binary, scores binary"
 
 
 def _marks(texts: pa.Array) -> list[int]:
@@ -28,72 +35,155 @@ def _marks(texts: pa.Array) -> list[int]:
     return [xxhash.xxh3_64_intdigest(t) >> 1 for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def byte_counts(rows: DataFrame, depth: int) -> DataFrame:
-    """How often each run of depth + 1 bytes occurs in the rows to learn from: gram, n."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grams(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte and end of the texts with the DEPTH bytes before it, as one number; and where each text's begin."""
+    padded, starts = with_ends(lower_ascii(raw), rows, DEPTH)
+    grams = np.zeros(len(padded) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        grams <<= 8
+        grams |= padded[k:k + len(grams)]
+    sizes = np.diff(rows) + 1
+    inside = np.zeros(len(grams) + 1, np.int8)
+    inside[starts - DEPTH] += 1
+    inside[starts - DEPTH + sizes] -= 1
+    return grams[np.cumsum(inside[:-1], dtype=np.int8) > 0], np.cumsum(sizes) - sizes
+
+
+def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in blocks, each with its distinct grams and how often the texts to learn from have them."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        ids, learn = long_column(batch, "doc_id"), batch.column(2).to_numpy(zero_copy_only=False)
+        for a, b in slices_by_bytes(utf8(batch.column(1))[1], BLOCK_BYTES):
+            texts = batch.column(1)[a:b]
+            raw, rows = utf8(texts)
+            parts = []
+            for x, y in slices_by_bytes(rows, COUNTED_BYTES):
+                every, _ = _grams(raw[rows[x]:rows[y]], rows[x:y + 1] - rows[x])
+                # The lowest bit tells whether the text is one to learn from.
+                every <<= 1
+                every |= np.repeat(learn[a + x:a + y], np.diff(rows[x:y + 1]) + 1)
+                every.sort()
+                head = np.flatnonzero(np.diff(every, prepend=-1))
+                parts.append((every[head] >> 1, np.diff(np.append(head, len(every))) * (every[head] & 1)))
+            found, seen = (np.concatenate(c) for c in zip(*parts))
+            grams, place = np.unique(found, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({
+                "block": [block], "docs": [ids[a:b].tobytes()], "marks": [np.array(_marks(texts), np.int64).tobytes()],
+                "before": [rows.astype("<i8").tobytes()], "text": [pa.compress(raw.tobytes(), "zstd", asbytes=True)],
+                "grams": [grams.tobytes()], "seen": [np.bincount(place, seen, len(grams)).astype(np.int64).tobytes()]})
+            block += 1
+
+
+def gram_counts(blocks: DataFrame) -> DataFrame:
+    """All distinct grams and how often the texts to learn from have them: gram, n."""
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for grams, seen in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(grams, np.int64)), pa.array(np.frombuffer(seen, np.int64))], ["gram", "n"])
+
+    return blocks.select("grams", "seen").mapInArrow(listed, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _dealt(block: int, grams: np.ndarray, buckets: int, scores: np.ndarray | None = None) -> pa.RecordBatch:
+    """Grams by bucket, in the order that _bucket_order gives."""
+    order, bucket = _bucket_order(grams, buckets)
+    head = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    split = lambda c: [p.tobytes() for p in np.split(c[order], head[1:])] if len(head) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[order[head]], pa.int64()), pa.array(np.full(len(head), block), pa.int64()), pa.array(split(grams), pa.binary()),
+         pa.nulls(len(head), pa.binary()) if scores is None else pa.array(split(scores), pa.binary())], ["bucket", "block", "grams", "scores"])
+
+
+def _bucket_order(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    bucket = ((grams.astype(np.uint64) * MIX >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    return np.argsort(bucket, kind="stable"), bucket
+
+
+def tree_table(grams: DataFrame, buckets: int, least: int = LEAST_SEEN) -> DataFrame:
+    """log10 probability of every gram's last byte, given those before it: bucket, block (-1), grams, scores.
+
+    The tree is cut at contexts of NEAR bytes.  What hangs below one lies in one part of the table of grams.  Only the levels
+    above are gathered: their size is set by how many runs of NEAR - 1 bytes there are, not by the corpus."""
+    parts = 1 + grams.count() // PART_GRAMS
+    near = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * NEAR) - 1).cast("long"))
+    dealt = grams.withColumn("part", F.pmod(F.xxhash64(near), F.lit(max(parts, LEAST_PARTS)))).groupBy("part")
+    names = ["key", "zeros", "ones", "rare_zeros", "rare_ones", "below"]
+
+    def far_levels(table: pa.Table) -> list[Counts]:
+        """Counts at depth DEPTH, DEPTH - 1, ..., NEAR."""
+        levels = [deepest_counts(table["gram"].to_numpy(), table["n"].to_numpy())]
+        for depth in range(DEPTH, NEAR, -1):
+            levels.append(parent_counts(levels[-1], depth, depth == DEPTH, least))
+        return levels
+
+    def climb(table: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(names, parent_counts(far_levels(table)[-1], NEAR, NEAR == DEPTH, least))))
+
+    top = (dealt.applyInArrow(climb, "key long, " + ", ".join(f"{c} double" for c in names[1:]))
+           .groupBy("key").agg(*[F.sum(c).alias(c) for c in names[1:]]).orderBy("key").toArrow())
+    levels = [Counts(*(top[c].to_numpy() for c in names))]
+    for depth in range(NEAR - 1, 0, -1):
+        levels.append(parent_counts(levels[-1], depth, False, least))
+    nodes: list[Nodes] = []
+    for depth, level in enumerate(reversed(levels)):
+        nodes.append(mixed_nodes(level, depth, False, least, nodes[-1] if nodes else None))
+    shared = grams.sparkSession.sparkContext.broadcast([tuple(n) for n in nodes])
+
+    def descend(table: pa.Table) -> pa.Table:
+        nodes = [Nodes(*n) for n in shared.value]
+        for depth, level in enumerate(reversed(far_levels(table)), NEAR):
+            nodes.append(mixed_nodes(level, depth, depth == DEPTH, least, nodes[-1]))
+        found = table["gram"].to_numpy()
+        return pa.Table.from_batches([_dealt(-1, found, buckets, gram_scores(found, nodes).astype(np.float32))])
+
+    return dealt.applyInArrow(descend, _DEALT)
+
+
+def byte_scores(rows: DataFrame) -> DataFrame:
+    """log10 probability of each whole text and its end: doc_id, mark, score, n_bytes.
+
+    Texts are kept as blocks.  Each block's distinct grams meet the table of the tree, and the answers come back to it."""
+    blocks = stored(rows.select("doc_id", "text", "learn").mapInArrow(
+        _packed_blocks, "block long, docs binary, marks binary, before binary, text binary, grams binary, seen binary"))
+    buckets = LEAST_PARTS + (blocks.agg(F.sum(F.octet_length("grams"))).first()[0] or 0) // (8 * BUCKET_GRAMS)
+    tree = stored(tree_table(stored(gram_counts(blocks)), buckets))
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = utf8(batch.column(1))[1]
-            for a, b in slices_by_bytes(at, COUNTED_BYTES):
-                raw, part = utf8(batch.column(1)[a:b])
-                padded, _ = with_ends(lower_ascii(raw), part, depth)
-                padded = np.append(padded, np.uint8(0)) if depth == 0 else padded
-                n = len(raw) + depth * (b - a)
-                grams = np.zeros(n, np.int64)
-                for k in range(depth + 1):
-                    grams <<= 8
-                    grams |= padded[k:k + n]
-                # Positions between two texts, but for the first, which is the end of the text before.
-                between = np.zeros(n, bool)
-                ends = part[1:] + depth * np.arange(b - a)
-                for k in range(1, depth):
-                    between[ends[:-1] + k] = True
-                grams = np.sort(grams[~between])
-                first = np.flatnonzero(np.diff(grams, prepend=-1))
-                yield pa.RecordBatch.from_arrays([pa.array(grams[first]), pa.array(np.diff(np.append(first, len(grams))))], ["gram", "n"])
-
-    return rows.filter("learn").select("doc_id", "text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def learn_tree(rows: DataFrame, depth: int = DEPTH, rarest: float = RAREST) -> ContextTree:
-    """Fit the byte model to all rows marked `learn`."""
-    grams = stored(byte_counts(rows, depth))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*[F.lit((1 << 8 * d) - 1).cast("long") for d in range(depth + 1)])
-    context = F.shiftright("gram", 8).bitwiseAND(F.element_at(masks, F.col("depth") + 1))
-    kept = (grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-            .groupBy("depth", context.alias("context"), F.col("gram").bitwiseAND(F.lit(255).cast("long")).alias("next")).agg(F.sum("n").alias("n"))
-            .groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list("next").alias("next"), F.collect_list("n").alias("n"))
-            .filter(F.col("total") >= total * rarest).orderBy("depth", "context").toPandas())
-    levels = []
-    for d in range(depth + 1):
-        own = kept[kept["depth"] == d]
-        counts = np.zeros((max(len(own), int(d == 0)), 256), np.int64)
-        for k, (following, n) in enumerate(zip(own["next"], own["n"])):
-            counts[k, np.asarray(following, np.int64)] = n
-        levels.append((own["context"].to_numpy(np.int64) if len(own) or d else np.zeros(1, np.int64), counts))
-    return ContextTree(levels)
-
-
-def tree_scores(rows: DataFrame, tree: ContextTree) -> DataFrame:
-    """log10 probability of each whole text and its end: doc_id, mark, score, n_bytes."""
-    shared = rows.sparkSession.sparkContext.broadcast(tree)
+            for block, grams in zip(*(c.to_pylist() for c in batch.columns)):
+                yield _dealt(block, np.frombuffer(grams, np.int64), buckets)
+
+    def answer(table: pa.Table) -> pa.Table:
+        known = table.filter(pc.equal(table["block"], -1))
+        grams = np.frombuffer(b"".join(known["grams"].to_pylist()), np.int64)
+        scores, order = np.frombuffer(b"".join(known["scores"].to_pylist()), np.float32), np.argsort(grams)
+        grams, scores = grams[order], scores[order]
+        asked = table.filter(pc.not_equal(table["block"], -1))
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "scores": pa.array(
+            [scores[np.searchsorted(grams, np.frombuffer(g, np.int64))].tobytes() for g in asked["grams"].to_pylist()], pa.binary())})
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
         for batch in batches:
-            at = utf8(batch.column(1))[1]
-            for a, b in slices_by_bytes(at, 1 << 20):
-                raw, part = utf8(batch.column(1)[a:b])
-                padded, starts = with_ends(lower_ascii(raw), part, tree.depth)
-                each = tree.score(np.append(padded, np.uint8(0)) if tree.depth == 0 else padded).astype(np.float64)
-                done = np.concatenate([[0.0], np.cumsum(each)])
-                first = starts - tree.depth
-                texts = batch.column(1)[a:b]
+            for r in batch.to_pylist():
+                known, rows = np.frombuffer(r["grams"], np.int64), np.frombuffer(r["before"], "<i8")
+                scores = np.empty(len(known))
+                scores[_bucket_order(known, buckets)[0]] = np.frombuffer(
+                    b"".join(s["scores"] for s in sorted(r["answers"], key=lambda s: s["bucket"])), np.float32)
+                raw = np.frombuffer(pa.decompress(r["text"], int(rows[-1]), "zstd", asbytes=True), np.uint8)
+                sums = []
+                for a, b in slices_by_bytes(rows, COUNTED_BYTES):
+                    grams, first = _grams(raw[rows[a]:rows[b]], rows[a:b + 1] - rows[a])
+                    sums.append(np.add.reduceat(scores[np.searchsorted(known, grams)], first))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(long_column(batch, "doc_id")[a:b]), pa.array(_marks(texts), pa.int64()),
-                     pa.array(done[first + np.diff(part) + 1] - done[first]), pa.array(np.diff(part))], ["doc_id", "mark", "score", "n_bytes"])
+                    [pa.array(np.frombuffer(r["docs"], np.int64)), pa.array(np.frombuffer(r["marks"], np.int64)),
+                     pa.array(np.concatenate(sums)), pa.array(np.diff(rows))], ["doc_id", "mark", "score", "n_bytes"])
 
-    return rows.select("doc_id", "text").mapInArrow(score, "doc_id long, mark long, score double, n_bytes long")
+    answers = stored(blocks.select("block", "grams").mapInArrow(ask, _DEALT).unionByName(tree).groupBy("bucket")
+                     .applyInArrow(answer, "block long, bucket long, scores binary"))
+    own = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "scores")).alias("answers"))
+    return (blocks.drop("seen").join(own, "block").select("docs", "marks", "before", "text", "grams", "answers")
+            .mapInArrow(score, "doc_id long, mark long, score double, n_bytes long"))
 
 
 def word_scores(rows: DataFrame) -> DataFrame:
@@ -185,7 +275,7 @@ def score_texts(docs: DataFrame, held_out_remainder: int = 1, divisor: int = 5,
     to learn from, every byte is equally likely."""
     rows = id_and_text(docs, id_col, text_col)
     rows = rows.withColumn("learn", id_remainder("doc_id", divisor) != held_out_remainder)
-    tree = tree_scores(rows, learn_tree(rows)).dropDuplicates(["doc_id", "mark"])
+    tree = byte_scores(rows).dropDuplicates(["doc_id", "mark"])
     no_id = F.lit(-(1 << 63)).cast("long")
     return (word_scores(rows).join(tree, ["doc_id", "mark"]).withColumn("doc_id", F.nullif("doc_id", no_id))
             .select("doc_id", (id_remainder("doc_id", divisor) == held_out_remainder).alias("held_out"), "n_tokens", "n_known",

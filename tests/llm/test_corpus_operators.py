@@ -158,6 +158,27 @@ def test_context_tree_is_a_distribution():
     assert np.allclose((10.0 ** context_tree.ContextTree(levels).log10[1:].astype(float)).sum(axis=1), 1, atol=1e-4)
 
 
+def test_byte_scores_use_every_context_seen_twice(spark, docs, rows):
+    """A long text of one letter makes all other contexts a tiny share of the corpus; they must count all the same."""
+    every = rows + [(1000, "z" * 3_000_000, None, None, 1, 2, "x")]
+    depth, levels = text_scores.DEPTH, [collections.defaultdict(collections.Counter) for _ in range(text_scores.DEPTH + 1)]
+    for k, text, *_ in rows + [(1000, "z" * 20, None)]:
+        raw = bytes(depth) + low(text) + b"\0"
+        if zlib.crc32(str(k).encode()) % 5 != 1:
+            for i in range(depth, len(raw)):
+                for d in range(depth + 1):
+                    levels[d][raw[i - d:i]][raw[i]] += 3_000_000 - 19 if k == 1000 and i == 2 * depth else 1
+    dense = []
+    for level in levels:
+        kept = sorted((int.from_bytes(c), n) for c, n in level.items() if not c or n.total() >= 2)
+        dense.append((np.array([c for c, _ in kept]), np.array([[n[b] for b in range(256)] for _, n in kept])))
+    tree = context_tree.ContextTree(dense)
+    got = by_id(text_scores.score_texts(docs.unionByName(spark.createDataFrame(every[-1:], SCHEMA))))
+    for k, text, *_ in rows:
+        want = tree.score(np.frombuffer(bytes(depth) + low(text) + b"\0", np.uint8)).astype(float).sum()
+        assert got[k]["score"] == pytest.approx(want, rel=1e-4)
+
+
 def test_word_scores(docs, rows):
     split = lambda t: re.findall(rb"[^\x20\x09-\x0D]+", low(t)) + [None]
     counts = collections.Counter(w for k, t, *_ in rows if zlib.crc32(str(k).encode()) % 5 != 1 for w in split(t))
