@@ -17,12 +17,13 @@ class Rule(NamedTuple):
     confidence: float
 
 
-# Sentences that only the licence itself contains, or a reference that names it beyond doubt.
+# Sentences that only the licence itself contains, or a reference that names it beyond doubt.  A text that begins like another
+# one and goes on differently comes first.
 TEXTS = [
-    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit-0", "permission", "permission is hereby granted free of charge .{0,200}without restriction .{0,200}to do so the software is provided"),
-    ("isc", "permission", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("0bsd", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is"),
+    ("isc", "permission", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
     ("bsd-3-clause", "endorse", "neither the names? of .{1,120} may be used to endorse or promote products derived"),
     ("bsd-2-clause", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
@@ -30,13 +31,13 @@ TEXTS = [
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("libpng", "png", "the png reference library is supplied as is"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
-    ("wtfpl", "wtf", "do what the fuck you want to"),
+    ("wtfpl", "fuck", "do what the fuck you want to"),
     ("beerware", "beer", "you can buy me a beer in return"),
     ("boost", "boost", "boost software license(?: version 1 0)?"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("openssl", "openssl", "this product includes software developed by the openssl project"),
     ("ssleay", "cryptographic", "this product includes cryptographic software written by eric young"),
-    ("curl", "curl", "copyright .{0,80} daniel stenberg"),
+    ("curl", "stenberg", "copyright (?:.{0,80} )?daniel stenberg"),
     ("icu", "unicode", "unicode(?: inc)? license agreement data files and software"),
     ("ntp", "permission", "permission to use copy modify and distribute this software and its documentation for any purpose"),
     ("x11", "consortium", "except as contained in this notice the name of the x consortium"),
@@ -64,7 +65,9 @@ STATEMENTS = [
     ("reserved", "rechte", "alle rechte vorbehalten"),
     ("reserved", "derechos", "todos los derechos reservados"),
     ("some-reserved", "rights", "some rights reserved"),
-    ("no-reproduction", "reproduced", "(?:may|must) not be (?:copied|reproduced|reprinted)"),
+    ("no-reproduction", "copied", "(?:may|must) not be copied"),
+    ("no-reproduction", "reproduced", "(?:may|must) not be reproduced"),
+    ("no-reproduction", "reprinted", "(?:may|must) not be reprinted"),
     ("no-reproduction", "reproduced", "no part of this .{1,60} may be reproduced"),
     ("no-redistribution", "redistributed", "(?:may|must) not be redistributed"),
     ("permission-needed", "permission", "(?:prior|express) written permission"),
@@ -80,7 +83,7 @@ STATEMENTS = [
     ("royalty-free", "royalty", "royalty free licen[cs]e"),
     ("trademark", "trademark", "(?:registered )?trademarks? of (?:their|its) respective owners?"),
     ("terms", "terms", "subject to (?:our |the )?terms (?:of (?:use|service)|and conditions)"),
-    ("licensed", "licen", "licensed under (?:the )?(?:terms of )?"),
+    ("licensed", "licen", "licensed under(?: the)?(?: terms of)?"),
     ("copyright", "copyright", "copyright (?:c )?(?:19|20)[0-9][0-9]"),
     ("copyright", "©", "© ?(?:19|20)[0-9][0-9]"),
 ]
@@ -117,6 +120,12 @@ VERSIONED = [
     ("mit", "mit", "mit licen[cs]e", "0"),
 ]
 
+# Names that mean the licence only with that word: alone, they are a foundation and an operating system.
+UNVERSIONED = [
+    ("apache", "apache", "apache(?: software)? licen[cs]e"),
+    ("bsd", "bsd", "bsd licen[cs]e"),
+]
+
 # The GNU family: label, names with their keywords, versions.  Each version may stand alone or be open to later ones.
 GNU = [
     ("agpl", {"affero": "(?:gnu )?affero general public licen[cs]e", "agpl": "(?:gnu )?agpl"}, "1.0 3.0"),
@@ -159,4 +168,5 @@ def rules() -> list[Rule]:
     for label, keyword, name, versions in VERSIONED:
         out += [Rule(f"{label}-{version}", keyword, name + _version(version), 0.95) for version in reversed(versions.split())]
     out += [Rule(label, keyword, name, 0.8) for label, keyword, name, _ in VERSIONED if "licen" in name and not name.endswith(")?")]
+    out += [Rule(label, keyword, name, 0.8) for label, keyword, name in UNVERSIONED]
     return out + [Rule(label, keyword, pattern, 0.5) for label, keyword, pattern in STATEMENTS]

@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from depotlens.llm import (byte_gru, context_tree, exact_dedup, huffman, language_id, license_scan, near_dedup, phrase_index,
+from depotlens.llm import (byte_gru, context_tree, exact_dedup, huffman, language_id, license_rules, license_scan, near_dedup, phrase_index,
                            repeat_spans, source_mix, text_scores, token_counts, token_files)
 from depotlens.llm.queries import tokenizer_file
 
@@ -203,6 +203,38 @@ def test_license_notices(spark):
     assert "cc-by-sa-4.0" in got[0]["labels"] and "gpl-3.0-or-later" in got[1]["labels"] and got[2]["labels"] == "" and got[3]["n_words"] == 0
 
 
+def shortest_text(pattern):
+    """The shortest text that a rule's pattern describes, with the last of its alternatives."""
+    def spell(parts):
+        out = ""
+        for kind, value in parts:
+            name = str(kind)
+            out += (chr(value) if name == "LITERAL" else "x" if name == "ANY" else spell(value[2]) * value[0] if name == "MAX_REPEAT"
+                    else spell(value[1][-1]) if name == "BRANCH" else spell(value[-1]) if name == "SUBPATTERN"
+                    else chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0]))
+        return out
+    return spell(re._parser.parse(pattern))
+
+
+def test_every_license_rule_finds_its_own_text(spark):
+    ordered = license_rules.rules()
+    texts = [(k, f"a {shortest_text(r.pattern)} b") for k, r in enumerate(ordered)]
+    # Sentences of real notices, and one made up for each way to forbid copies.
+    more = {"licensed": "Licensed under the terms of x", "apache": "the Apache License", "bsd": "a BSD License",
+            "curl": "Copyright (c) 1996, Daniel Stenberg", "no-reproduction": "It may not be copied.",
+            "mit-0": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                     "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+                     "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+                     "persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED",
+            "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+                    "THE SOFTWARE IS PROVIDED"}
+    texts += [(len(ordered) + k, t) for k, t in enumerate(more.values())]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")))
+    missed = [(label, texts[k][1], got[k]["labels"]) for k, label in enumerate([r.label for r in ordered] + list(more))
+              if label not in got[k]["labels"].split(",")]
+    assert not missed
+
+
 def test_benchmark_phrases(spark, docs, rows):
     items = [(1, " ".join(rows[60][1].split()[5:30])), (2, "no such words here"), (3, None), (4, "a" * 120)]
     got = by_id(phrase_index.contamination(docs, spark.createDataFrame(items, "item_id long, text string")))
