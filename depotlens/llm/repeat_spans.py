@@ -5,7 +5,8 @@ one anchor, the ANCHOR bytes of smallest hash inside it, and neighbouring string
 overlapping fragments, one per anchor, and equal strings meet wherever fragments of one anchor do.  There, all starts are put
 in suffix order.  Of starts with the same next `length` bytes, the smallest document comes first: it is the nearest smaller
 position before the others in that order, and their longest previous factor is at least `length`.  Nothing needs to be
-compared across anchors, and no group of documents has to fit one task."""
+compared across anchors.  An anchor that very many different fragments share is not used: their strings meet one by one, by a
+hash of all their bytes, so that no common phrase gathers its documents in one task."""
 
 from __future__ import annotations
 
@@ -23,6 +24,8 @@ from depotlens.llm.arrow_text import id_and_text, long_column, ragged, slices_by
 ANCHOR = 16
 BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 22
+SAMPLE_BYTES = 1 << 25
+HOT_FRAGMENTS = 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 STEP = 0x5851F42D4C957F2D
@@ -94,7 +97,27 @@ def _fragment_hashes(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, let
     return (sums[starts + sizes - 1] - before) * back[starts]
 
 
-def _cut(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def hot_anchors(docs: DataFrame, length: int, total: int) -> np.ndarray:
+    """Anchors with more than about HOT_FRAGMENTS different fragments, judged by a sample.  They decide only where strings meet."""
+    share = min(1.0, SAMPLE_BYTES / max(1, total))
+
+    def anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+        for batch in batches:
+            text, rows = utf8(batch.column(0))
+            for a, b in slices_by_bytes(rows, BLOCK_BYTES):
+                raw = text[rows[a]:rows[b]]
+                starts, sizes, anchors = fragments(raw, rows[a:b + 1] - rows[a], length)
+                same = _fragment_hashes(raw, starts, sizes, letters, _powers(STEP, len(raw)), _powers(STEP_BACK, len(raw)))
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.astype(np.int64)), pa.array(same.view(np.int64))], ["anchor", "same"])
+
+    sample = docs.select("text") if share == 1 else docs.select("text").sample(share, seed=1)
+    found = (sample.mapInArrow(anchored, "anchor long, same long").distinct().groupBy("anchor").count()
+             .filter(F.col("count") > max(8.0, HOT_FRAGMENTS * share)).select("anchor").collect())
+    return np.array(sorted(r["anchor"] for r in found), np.uint32)
+
+
+def _cut(batches: Iterable[pa.RecordBatch], length: int, buckets: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per batch and bucket with the fragments to compare, and one with the batch's own documents and findings.
 
     Of equal fragments in a batch, only those of the first document are sent: the others have found their earlier match."""
@@ -112,6 +135,12 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterat
             if len(raw) > len(forth):
                 forth, back = _powers(STEP, len(raw)), _powers(STEP_BACK, len(raw))
             starts, sizes, anchors = fragments(raw, rows[a:b + 1] - rows[a], length)
+            common = np.isin(anchors, hot)
+            if common.any():
+                alone = ragged(starts[common], sizes[common] - length + 1)
+                whole = np.full(len(alone), length)
+                own = (_fragment_hashes(raw, alone, whole, letters, forth, back) * MIX >> np.uint64(32)).astype(np.uint32)
+                starts, sizes, anchors = (np.concatenate([c[~common], more]) for c, more in ((starts, alone), (sizes, whole), (anchors, own)))
             cuts.append((starts + rows[a], sizes, anchors, _fragment_hashes(raw, starts, sizes, letters, forth, back)))
         if not cuts:
             continue
@@ -241,7 +270,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans to remove: id, mark (with the id, it names a text), spans.  docs: doc_id, text, mark."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    found = (docs.mapInArrow(lambda batches: _cut(batches, length, buckets), _FRAGMENTS).groupBy("bucket")
+    hot = hot_anchors(docs, length, total)
+    found = (docs.mapInArrow(lambda batches: _cut(batches, length, buckets, hot), _FRAGMENTS).groupBy("bucket")
              .applyInArrow(lambda table: _compare(table, length), "block long, rows binary, spans binary"))
     return stored(stored(found).groupBy("block").applyInArrow(_merge, "id long, mark long, spans binary"))
 

@@ -90,6 +90,21 @@ def test_repeats_go_from_all_but_the_first_document(docs, rows):
         assert bytes(got[k]["kept"]) == bytes(b for i, b in enumerate(raw) if i not in gone)
 
 
+def test_a_common_phrase_does_not_gather_its_documents(spark, monkeypatch):
+    pick = random.Random(5)
+    noise = lambda: "".join(pick.choice("abcdefghij") for _ in range(60))
+    rows = [(k, noise() + " a phrase that they all hold, between " + noise()) for k in range(300)]
+    rows += [(300 + k, rows[k][1][20:130]) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(repeat_spans, "HOT_FRAGMENTS", 100)
+    hot = repeat_spans.hot_anchors(docs, 50, 0)
+    dealt = (docs.withColumn("mark", F.xxhash64("text")).mapInArrow(lambda b: repeat_spans._cut(b, 50, 64, hot), repeat_spans._FRAGMENTS)
+             .filter("bucket >= 0").groupBy("bucket").agg(F.sum("fragments").alias("n")).toPandas()["n"])
+    assert len(hot) and dealt.max() < 3 * dealt.mean()
+    got = by_id(repeat_spans.remove_repeats(docs))
+    assert all(got[k]["n_removed"] == (0 if k < 300 else 110) for k, _ in rows)
+
+
 def test_near_groups(docs, rows):
     sets, parent = {}, {}
     for k, text, *_ in rows:
