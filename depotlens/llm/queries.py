@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import exact_dedup, language_id, license_scan, near_dedup, phrase_index, repeat_spans, source_mix, text_scores, token_counts, token_files
+from depotlens.llm import (exact_dedup, language_id, length_packing, license_scan, merkle_manifest, near_dedup, phrase_index, repeat_spans,
+                           source_mix, text_scores, token_counts, token_files, whitening)
 from depotlens.session import ensure_checkpoint_dir
 from depotlens.sources.tables import read_table
 
 END_ID = 1
+PADDING_ID = 0
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,3 +80,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies by shared pairs of words, and the one document that stays of each."""
     return near_dedup.near_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four components that tell embeddings apart most, one row per vector and component."""
+    placed = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return (placed.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "place"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("place").alias("whitened"),
+                    F.get("explained", "at").alias("explained"), "identity_error"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens lie when all are packed into as few sequences of 2,048 tokens as possible."""
+    return length_packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), PADDING_ID, 2048)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash-tree manifest of all documents, and whether it finds out about copies whose text was lower-cased on the way."""
+    docs, fields = read_table(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = merkle_manifest.leaf_hash(*[lowered if c == "text" else F.col(c) for c in fields])
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    listed = merkle_manifest.manifest(docs, fields, "lang", "doc_id", keep={"received": F.when(changed, received)})
+    siblings = F.aggregate("proof", F.lit(""), lambda text, level: F.concat(text, level["before"], level["after"]))
+    folded = merkle_manifest.fold(F.coalesce("received", "leaf"), F.col("proof"))
+    return (listed.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
