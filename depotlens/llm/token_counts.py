@@ -53,6 +53,7 @@ def count_column(column: pa.Array, model: bytes) -> np.ndarray:
         after_mark[3:] = (raw[2:-1] == 0x81) & (raw[1:-2] == 0x96) & (raw[:-3] == 0xE2)
     cut = (raw == SPACE) & ~after_mark
     cut[1:] &= raw[:-1] != SPACE
+    cut[rows[1:][np.diff(rows) > 0] - 1] = False  # a last space stays with its word: alone, the model would drop it
     starts = np.unique(np.concatenate([np.flatnonzero(cut), rows[:-1][np.diff(rows) > 0]]))
     if not len(starts):
         return np.zeros(len(rows) - 1, np.int64)
