@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from depotlens.session import ensure_checkpoint_dir, ship_package
 
 FILTER_WORDS = 1 << 17
+CODEC = pa.Codec("zstd", 1)
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,6 +59,19 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def squeezed(*columns: np.ndarray) -> bytes:
+    """Whole numbers as compressed steps, byte by byte of equal rank, so that small steps take little room."""
+    steps = np.concatenate([np.diff(c.astype(np.int64), prepend=0) for c in columns])
+    return CODEC.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T), asbytes=True)
+
+
+def spread(packed: bytes, *sizes: int) -> list[np.ndarray]:
+    """The columns that squeezed packed, given their lengths."""
+    total = sum(sizes)
+    steps = np.ascontiguousarray(np.frombuffer(CODEC.decompress(packed, 8 * total, asbytes=True), np.uint8).reshape(8, total).T).view(np.int64)[:, 0]
+    return [np.cumsum(c) for c in np.split(steps, np.cumsum(sizes)[:-1])]
+
+
 def byte_set(*values: int | range) -> np.ndarray:
     """Which of the 256 byte values belong to a set of values and ranges."""
     inside = np.zeros(256, bool)

@@ -1,12 +1,11 @@
-"""Passages that repeat across documents, found in suffix order and removed from all but the first document.
+"""Passages that repeat across documents, removed from all but the first document.
 
 A byte goes when a string of `length` bytes covers it that also starts in a document with a smaller id.  Every such string has
 one anchor, the ANCHOR bytes of smallest hash inside it, and neighbouring strings mostly share theirs.  So texts are cut into
-overlapping fragments, one per anchor, and equal strings meet wherever fragments of one anchor do.  There, all starts are put
-in suffix order.  Of starts with the same next `length` bytes, the smallest document comes first: it is the nearest smaller
-position before the others in that order, and their longest previous factor is at least `length`.  Nothing needs to be
-compared across anchors.  An anchor that very many different fragments share is not used: their strings meet one by one, by a
-hash of all their bytes, so that no common phrase gathers its documents in one task."""
+overlapping fragments, one per anchor, and equal strings meet wherever fragments of one anchor do.  There, strings are sorted with
+the smallest document first, and each is compared with the first one equal to it.  Nothing needs to be compared across anchors.
+An anchor that very many different fragments share is not used: their strings meet one by one, by a hash of all their bytes, so
+that no common phrase gathers its documents in one task."""
 
 from __future__ import annotations
 
@@ -19,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.arrow_text import id_and_text, long_column, ragged, slices_by_bytes, stored, utf8
+from depotlens.llm.arrow_text import CODEC, id_and_text, long_column, ragged, slices_by_bytes, spread, squeezed, stored, utf8
 
 ANCHOR = 16
 BLOCK_BYTES = 1 << 20
@@ -31,7 +30,6 @@ MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 STEP = 0x5851F42D4C957F2D
 STEP_BACK = pow(STEP, -1, 1 << 64)
 _FRAGMENTS = "bucket long, block long, fragments long, places long, facts binary, text binary, rows binary, spans binary"
-_CODEC = pa.Codec("zstd", 1)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -71,21 +69,20 @@ def fragments(raw: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarra
     return starts, strings + length - 1, (best[starts] >> np.uint64(32)).astype(np.uint32)
 
 
-def _packed(*columns: np.ndarray) -> bytes:
-    return np.stack([c.astype(np.int64) for c in columns]).tobytes()
-
+def windows(rows: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where parts of about BLOCK_BYTES begin, and the text borders inside each.  A very long text makes several parts, which
+    overlap so that every string of `length` bytes lies in exactly one."""
+    for a, b in slices_by_bytes(rows, BLOCK_BYTES):
+        low, high = rows[a], rows[b]
+        if high - low <= 2 * BLOCK_BYTES:
+            yield low, rows[a:b + 1] - low
+        else:
+            for start in range(low, high - length + 1, BLOCK_BYTES):
+                yield start, np.array([0, min(BLOCK_BYTES + length - 1, high - start)])
 
-def _squeezed(*columns: np.ndarray) -> bytes:
-    """Whole numbers as compressed steps, byte by byte of equal rank, so that small steps take little room."""
-    steps = np.concatenate([np.diff(c.astype(np.int64), prepend=0) for c in columns])
-    return _CODEC.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T), asbytes=True)
 
-
-def _spread(packed: bytes, *sizes: int) -> list[np.ndarray]:
-    """The columns that _squeezed packed, given their lengths."""
-    total = sum(sizes)
-    steps = np.ascontiguousarray(np.frombuffer(_CODEC.decompress(packed, 8 * total, asbytes=True), np.uint8).reshape(8, total).T).view(np.int64)[:, 0]
-    return [np.cumsum(c) for c in np.split(steps, np.cumsum(sizes)[:-1])]
+def _packed(*columns: np.ndarray) -> bytes:
+    return np.stack([c.astype(np.int64) for c in columns]).tobytes()
 
 
 def _fragment_hashes(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, letters: np.ndarray, forth: np.ndarray, back: np.ndarray) -> np.ndarray:
@@ -105,9 +102,9 @@ def hot_anchors(docs: DataFrame, length: int, total: int) -> np.ndarray:
         letters = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
         for batch in batches:
             text, rows = utf8(batch.column(0))
-            for a, b in slices_by_bytes(rows, BLOCK_BYTES):
-                raw = text[rows[a]:rows[b]]
-                starts, sizes, anchors = fragments(raw, rows[a:b + 1] - rows[a], length)
+            for start, inner in windows(rows, length):
+                raw = text[start:start + inner[-1]]
+                starts, sizes, anchors = fragments(raw, inner, length)
                 same = _fragment_hashes(raw, starts, sizes, letters, _powers(STEP, len(raw)), _powers(STEP_BACK, len(raw)))
                 yield pa.RecordBatch.from_arrays([pa.array(anchors.astype(np.int64)), pa.array(same.view(np.int64))], ["anchor", "same"])
 
@@ -130,18 +127,18 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, buckets: int, hot: np.n
         ids, marks = long_column(batch, "doc_id"), long_column(batch, "mark")
         text, rows = utf8(batch.column(1))
         cuts = []
-        for a, b in slices_by_bytes(rows, BLOCK_BYTES):
-            raw = text[rows[a]:rows[b]]
+        for start, inner in windows(rows, length):
+            raw = text[start:start + inner[-1]]
             if len(raw) > len(forth):
                 forth, back = _powers(STEP, len(raw)), _powers(STEP_BACK, len(raw))
-            starts, sizes, anchors = fragments(raw, rows[a:b + 1] - rows[a], length)
+            starts, sizes, anchors = fragments(raw, inner, length)
             common = np.isin(anchors, hot)
             if common.any():
                 alone = ragged(starts[common], sizes[common] - length + 1)
                 whole = np.full(len(alone), length)
                 own = (_fragment_hashes(raw, alone, whole, letters, forth, back) * MIX >> np.uint64(32)).astype(np.uint32)
                 starts, sizes, anchors = (np.concatenate([c[~common], more]) for c, more in ((starts, alone), (sizes, whole), (anchors, own)))
-            cuts.append((starts + rows[a], sizes, anchors, _fragment_hashes(raw, starts, sizes, letters, forth, back)))
+            cuts.append((starts + start, sizes, anchors, _fragment_hashes(raw, starts, sizes, letters, forth, back)))
         if not cuts:
             continue
         starts, sizes, anchors, same = (np.concatenate(c) for c in zip(*cuts))
@@ -167,8 +164,8 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, buckets: int, hot: np.n
                 at, every = first[part], order[ragged(use_at[part], uses[part])]
                 yield pa.RecordBatch.from_pylist([empty | {
                     "bucket": bucket[part[0]], "block": block, "fragments": len(at), "places": len(every),
-                    "facts": _squeezed(owner[at], anchors[at] >> np.uint32(8), sizes[at], uses[part], row[every], inside[every]),
-                    "text": _CODEC.compress(text[ragged(starts[at], sizes[at])], asbytes=True)}], schema)
+                    "facts": squeezed(owner[at], anchors[at] >> np.uint32(8), sizes[at], uses[part], row[every], inside[every]),
+                    "text": CODEC.compress(text[ragged(starts[at], sizes[at])], asbytes=True)}], schema)
         block += 1
 
 
@@ -194,8 +191,8 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     parts = table.filter(pc.is_null(table["rows"])).to_pylist()
     if not parts:
         return listed
-    columns = [_spread(p["facts"], *[p["fragments"]] * 4, *[p["places"]] * 2) for p in parts]
-    text = np.frombuffer(b"".join(_CODEC.decompress(p["text"], int(c[2].sum()), asbytes=True) for p, c in zip(parts, columns)), np.uint8)
+    columns = [spread(p["facts"], *[p["fragments"]] * 4, *[p["places"]] * 2) for p in parts]
+    text = np.frombuffer(b"".join(CODEC.decompress(p["text"], int(c[2].sum()), asbytes=True) for p, c in zip(parts, columns)), np.uint8)
     blocks = np.repeat([p["block"] for p in parts], [p["fragments"] for p in parts])
     owners, anchors, sizes, uses, *places = (np.concatenate(c) for c in zip(*columns))
     at, use_at = np.cumsum(sizes) - sizes, np.cumsum(uses) - uses
@@ -283,9 +280,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     had it first loses it too.
 
     A null or empty text, and any text shorter than `length`, stays as it is.  Rows that repeat an id never remove each
-    other's text.  A null id counts as the smallest.  An empty table gives an empty result."""
+    other's text.  A null id counts as the smallest.  Very long texts are compared in overlapping parts, with the same result.  An
+    empty table gives an empty result."""
     rows = id_and_text(docs, id_col, text_col).withColumn("mark", F.xxhash64("text"))
-    spans = repeated_spans(rows, length)
+    spans = repeated_spans(rows, length).dropDuplicates(["id", "mark"])  # rows that repeat an id and text have equal spans
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
