@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.arrow_text import (NOT_SPACE, id_and_text, long_column, lower_ascii, slices_by_bytes, stored, utf8,
-                                      word_hashes, words)
+from depotlens.llm.arrow_text import (NOT_SPACE, id_and_text, long_column, lower_ascii, slices_by_bytes, spread, squeezed,
+                                      stored, utf8, word_hashes, words)
 from depotlens.llm.context_tree import Counts, Nodes, deepest_counts, gram_scores, mixed_nodes, parent_counts, with_ends
 from depotlens.llm.language_id import id_remainder
 
@@ -27,7 +27,7 @@ PART_GRAMS = 1 << 18
 BUCKET_GRAMS = 1 << 20
 LEAST_PARTS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
-_DEALT = "bucket long, block long, grams binary, scores binary"
+_DEALT = "bucket long, block long, n long, grams binary, scores binary"
 
 
 def _marks(texts: pa.Array) -> list[int]:
@@ -71,7 +71,7 @@ def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pydict({
                 "block": [block], "docs": [ids[a:b].tobytes()], "marks": [np.array(_marks(texts), np.int64).tobytes()],
                 "before": [rows.astype("<i8").tobytes()], "text": [pa.compress(raw.tobytes(), "zstd", asbytes=True)],
-                "grams": [grams.tobytes()], "seen": [np.bincount(place, seen, len(grams)).astype(np.int64).tobytes()]})
+                "n": [len(grams)], "grams": [squeezed(grams)], "seen": [squeezed(np.bincount(place, seen, len(grams)))]})
             block += 1
 
 
@@ -79,20 +79,22 @@ def gram_counts(blocks: DataFrame) -> DataFrame:
     """All distinct grams and how often the texts to learn from have them: gram, n."""
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grams, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(grams, np.int64)), pa.array(np.frombuffer(seen, np.int64))], ["gram", "n"])
+            for n, grams, seen in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(spread(c, n)[0]) for c in (grams, seen)], ["gram", "n"])
 
-    return blocks.select("grams", "seen").mapInArrow(listed, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return blocks.select("n", "grams", "seen").mapInArrow(listed, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _dealt(block: int, grams: np.ndarray, buckets: int, scores: np.ndarray | None = None) -> pa.RecordBatch:
     """Grams by bucket, in the order that _bucket_order gives."""
     order, bucket = _bucket_order(grams, buckets)
     head = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    split = lambda c: [p.tobytes() for p in np.split(c[order], head[1:])] if len(head) else []
+    split = lambda c: np.split(c[order], head[1:]) if len(head) else []
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[order[head]], pa.int64()), pa.array(np.full(len(head), block), pa.int64()), pa.array(split(grams), pa.binary()),
-         pa.nulls(len(head), pa.binary()) if scores is None else pa.array(split(scores), pa.binary())], ["bucket", "block", "grams", "scores"])
+        [pa.array(bucket[order[head]], pa.int64()), pa.array(np.full(len(head), block), pa.int64()), pa.array(np.diff(np.append(head, len(order))), pa.int64()),
+         pa.array(map(squeezed, split(grams)), pa.binary()),
+         pa.nulls(len(head), pa.binary()) if scores is None else pa.array([p.tobytes() for p in split(scores)], pa.binary())],
+        ["bucket", "block", "n", "grams", "scores"])
 
 
 def _bucket_order(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +136,7 @@ def tree_table(grams: DataFrame, buckets: int, least: int = LEAST_SEEN) -> DataF
         nodes = [Nodes(*n) for n in shared.value]
         for depth, level in enumerate(reversed(far_levels(table)), NEAR):
             nodes.append(mixed_nodes(level, depth, depth == DEPTH, least, nodes[-1]))
-        found = table["gram"].to_numpy()
+        found = np.sort(table["gram"].to_numpy())
         return pa.Table.from_batches([_dealt(-1, found, buckets, gram_scores(found, nodes).astype(np.float32))])
 
     return dealt.applyInArrow(descend, _DEALT)
@@ -145,28 +147,29 @@ def byte_scores(rows: DataFrame) -> DataFrame:
 
     Texts are kept as blocks.  Each block's distinct grams meet the table of the tree, and the answers come back to it."""
     blocks = stored(rows.select("doc_id", "text", "learn").mapInArrow(
-        _packed_blocks, "block long, docs binary, marks binary, before binary, text binary, grams binary, seen binary"))
-    buckets = LEAST_PARTS + (blocks.agg(F.sum(F.octet_length("grams"))).first()[0] or 0) // (8 * BUCKET_GRAMS)
+        _packed_blocks, "block long, docs binary, marks binary, before binary, text binary, n long, grams binary, seen binary"))
+    buckets = LEAST_PARTS + (blocks.agg(F.sum("n")).first()[0] or 0) // BUCKET_GRAMS
     tree = stored(tree_table(stored(gram_counts(blocks)), buckets))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, grams in zip(*(c.to_pylist() for c in batch.columns)):
-                yield _dealt(block, np.frombuffer(grams, np.int64), buckets)
+            for block, n, grams in zip(*(c.to_pylist() for c in batch.columns)):
+                yield _dealt(block, spread(grams, n)[0], buckets)
 
     def answer(table: pa.Table) -> pa.Table:
         known = table.filter(pc.equal(table["block"], -1))
-        grams = np.frombuffer(b"".join(known["grams"].to_pylist()), np.int64)
+        grams = np.concatenate([np.zeros(0, np.int64), *(spread(g, n)[0] for g, n in zip(known["grams"].to_pylist(), known["n"].to_pylist()))])
         scores, order = np.frombuffer(b"".join(known["scores"].to_pylist()), np.float32), np.argsort(grams)
         grams, scores = grams[order], scores[order]
         asked = table.filter(pc.not_equal(table["block"], -1))
         return pa.table({"block": asked["block"], "bucket": asked["bucket"], "scores": pa.array(
-            [scores[np.searchsorted(grams, np.frombuffer(g, np.int64))].tobytes() for g in asked["grams"].to_pylist()], pa.binary())})
+            [scores[np.searchsorted(grams, spread(g, n)[0])].tobytes() for g, n in zip(asked["grams"].to_pylist(), asked["n"].to_pylist())],
+            pa.binary())})
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
-                known, rows = np.frombuffer(r["grams"], np.int64), np.frombuffer(r["before"], "<i8")
+                known, rows = spread(r["grams"], r["n"])[0], np.frombuffer(r["before"], "<i8")
                 scores = np.empty(len(known))
                 scores[_bucket_order(known, buckets)[0]] = np.frombuffer(
                     b"".join(s["scores"] for s in sorted(r["answers"], key=lambda s: s["bucket"])), np.float32)
@@ -179,10 +182,10 @@ def byte_scores(rows: DataFrame) -> DataFrame:
                     [pa.array(np.frombuffer(r["docs"], np.int64)), pa.array(np.frombuffer(r["marks"], np.int64)),
                      pa.array(np.concatenate(sums)), pa.array(np.diff(rows))], ["doc_id", "mark", "score", "n_bytes"])
 
-    answers = stored(blocks.select("block", "grams").mapInArrow(ask, _DEALT).unionByName(tree).groupBy("bucket")
+    answers = stored(blocks.select("block", "n", "grams").mapInArrow(ask, _DEALT).unionByName(tree).groupBy("bucket")
                      .applyInArrow(answer, "block long, bucket long, scores binary"))
     own = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "scores")).alias("answers"))
-    return (blocks.drop("seen").join(own, "block").select("docs", "marks", "before", "text", "grams", "answers")
+    return (blocks.drop("seen").join(own, "block").select("docs", "marks", "before", "text", "n", "grams", "answers")
             .mapInArrow(score, "doc_id long, mark long, score double, n_bytes long"))
 
 
@@ -269,7 +272,7 @@ def score_texts(docs: DataFrame, held_out_remainder: int = 1, divisor: int = 5,
 
     Both models learn from the documents that are not held out, with A-Z lower-cased, and score every whole text with its
     end.  base_score sums the words' log10 shares; score is the context-tree model's log10 probability, and bits_per_byte
-    the same as a code length.
+    the same as a code length.  Contexts have up to DEPTH bytes; those seen less than LEAST_SEEN times count with their parent's others.
 
     A null or empty text is only an end.  Null ids are never held out.  Repeated rows get equal answers.  Without documents
     to learn from, every byte is equally likely."""
