@@ -59,17 +59,26 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte of equal rank: their high bytes, which hardly differ, then take little room."""
+    return CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), asbytes=True)
+
+
+def from_planes(packed: bytes, kind: type, size: int) -> np.ndarray:
+    """The `size` numbers of type `kind` that planes packed."""
+    width = np.dtype(kind).itemsize
+    ranks = np.frombuffer(CODEC.decompress(packed, width * size, asbytes=True), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(ranks.T).reshape(-1).view(kind)
+
+
 def squeezed(*columns: np.ndarray) -> bytes:
-    """Whole numbers as compressed steps, byte by byte of equal rank, so that small steps take little room."""
-    steps = np.concatenate([np.diff(c.astype(np.int64), prepend=0) for c in columns])
-    return CODEC.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T), asbytes=True)
+    """Whole numbers as compressed steps from one to the next, for columns that rise slowly."""
+    return planes(np.concatenate([np.diff(c.astype(np.int64), prepend=0) for c in columns]))
 
 
 def spread(packed: bytes, *sizes: int) -> list[np.ndarray]:
     """The columns that squeezed packed, given their lengths."""
-    total = sum(sizes)
-    steps = np.ascontiguousarray(np.frombuffer(CODEC.decompress(packed, 8 * total, asbytes=True), np.uint8).reshape(8, total).T).view(np.int64)[:, 0]
-    return [np.cumsum(c) for c in np.split(steps, np.cumsum(sizes)[:-1])]
+    return [np.cumsum(c) for c in np.split(from_planes(packed, np.int64, sum(sizes)), np.cumsum(sizes)[:-1])]
 
 
 def byte_set(*values: int | range) -> np.ndarray:

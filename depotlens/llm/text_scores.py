@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.arrow_text import (NOT_SPACE, id_and_text, long_column, lower_ascii, slices_by_bytes, spread, squeezed,
-                                      stored, utf8, word_hashes, words)
+from depotlens.llm.arrow_text import (NOT_SPACE, from_planes, id_and_text, long_column, lower_ascii, planes, slices_by_bytes, spread,
+                                      squeezed, stored, utf8, word_hashes, words)
 from depotlens.llm.context_tree import Counts, Nodes, deepest_counts, gram_scores, mixed_nodes, parent_counts, with_ends
 from depotlens.llm.language_id import id_remainder
 
@@ -27,6 +27,7 @@ PART_GRAMS = 1 << 18
 BUCKET_GRAMS = 1 << 20
 LEAST_PARTS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
+PACKED_TEXT = pa.Codec("zstd", 7)  # texts are kept and moved once more, so a tighter level pays
 _DEALT = "bucket long, block long, n long, grams binary, scores binary"
 
 
@@ -70,7 +71,7 @@ def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             grams, place = np.unique(found, return_inverse=True)
             yield pa.RecordBatch.from_pydict({
                 "block": [block], "docs": [ids[a:b].tobytes()], "marks": [np.array(_marks(texts), np.int64).tobytes()],
-                "before": [rows.astype("<i8").tobytes()], "text": [pa.compress(raw.tobytes(), "zstd", asbytes=True)],
+                "before": [rows.astype("<i8").tobytes()], "text": [PACKED_TEXT.compress(raw, asbytes=True)],
                 "n": [len(grams)], "grams": [squeezed(grams)], "seen": [squeezed(np.bincount(place, seen, len(grams)))]})
             block += 1
 
@@ -93,7 +94,7 @@ def _dealt(block: int, grams: np.ndarray, buckets: int, scores: np.ndarray | Non
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket[order[head]], pa.int64()), pa.array(np.full(len(head), block), pa.int64()), pa.array(np.diff(np.append(head, len(order))), pa.int64()),
          pa.array(map(squeezed, split(grams)), pa.binary()),
-         pa.nulls(len(head), pa.binary()) if scores is None else pa.array([p.tobytes() for p in split(scores)], pa.binary())],
+         pa.nulls(len(head), pa.binary()) if scores is None else pa.array(map(planes, split(scores)), pa.binary())],
         ["bucket", "block", "n", "grams", "scores"])
 
 
@@ -159,11 +160,13 @@ def byte_scores(rows: DataFrame) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         known = table.filter(pc.equal(table["block"], -1))
         grams = np.concatenate([np.zeros(0, np.int64), *(spread(g, n)[0] for g, n in zip(known["grams"].to_pylist(), known["n"].to_pylist()))])
-        scores, order = np.frombuffer(b"".join(known["scores"].to_pylist()), np.float32), np.argsort(grams)
+        found = [from_planes(s, np.float32, n) for s, n in zip(known["scores"].to_pylist(), known["n"].to_pylist())]
+        scores = np.concatenate([np.zeros(0, np.float32), *found])
+        order = np.argsort(grams)
         grams, scores = grams[order], scores[order]
         asked = table.filter(pc.not_equal(table["block"], -1))
-        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "scores": pa.array(
-            [scores[np.searchsorted(grams, spread(g, n)[0])].tobytes() for g, n in zip(asked["grams"].to_pylist(), asked["n"].to_pylist())],
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "n": asked["n"], "scores": pa.array(
+            [planes(scores[np.searchsorted(grams, spread(g, n)[0])]) for g, n in zip(asked["grams"].to_pylist(), asked["n"].to_pylist())],
             pa.binary())})
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +174,8 @@ def byte_scores(rows: DataFrame) -> DataFrame:
             for r in batch.to_pylist():
                 known, rows = spread(r["grams"], r["n"])[0], np.frombuffer(r["before"], "<i8")
                 scores = np.empty(len(known))
-                scores[_bucket_order(known, buckets)[0]] = np.frombuffer(
-                    b"".join(s["scores"] for s in sorted(r["answers"], key=lambda s: s["bucket"])), np.float32)
+                scores[_bucket_order(known, buckets)[0]] = np.concatenate(
+                    [from_planes(s["scores"], np.float32, s["n"]) for s in sorted(r["answers"], key=lambda s: s["bucket"])])
                 raw = np.frombuffer(pa.decompress(r["text"], int(rows[-1]), "zstd", asbytes=True), np.uint8)
                 sums = []
                 for a, b in slices_by_bytes(rows, COUNTED_BYTES):
@@ -183,8 +186,8 @@ def byte_scores(rows: DataFrame) -> DataFrame:
                      pa.array(np.concatenate(sums)), pa.array(np.diff(rows))], ["doc_id", "mark", "score", "n_bytes"])
 
     answers = stored(blocks.select("block", "n", "grams").mapInArrow(ask, _DEALT).unionByName(tree).groupBy("bucket")
-                     .applyInArrow(answer, "block long, bucket long, scores binary"))
-    own = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "scores")).alias("answers"))
+                     .applyInArrow(answer, "block long, bucket long, n long, scores binary"))
+    own = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "n", "scores")).alias("answers"))
     return (blocks.drop("seen").join(own, "block").select("docs", "marks", "before", "text", "n", "grams", "answers")
             .mapInArrow(score, "doc_id long, mark long, score double, n_bytes long"))
 
@@ -209,7 +212,7 @@ def word_scores(rows: DataFrame) -> DataFrame:
                 seen = np.bincount(numbers, weights=np.repeat(learn[a:b], np.diff(before)), minlength=len(order)).astype(np.uint32)
                 yield pa.RecordBatch.from_pydict({
                     "block": [block], "docs": [ids[a:b].tobytes()], "marks": [np.array(_marks(texts), np.int64).tobytes()],
-                    "before": [before.astype("<i8").tobytes()], "numbers": [numbers.tobytes()], "terms": [terms[order].tobytes()],
+                    "before": [before.astype("<i8").tobytes()], "numbers": [planes(numbers)], "terms": [terms[order].tobytes()],
                     "seen": [seen.tobytes()], "learned_docs": [int(learn[a:b].sum())]})
                 block += 1
 
@@ -252,8 +255,8 @@ def word_scores(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for r in batch.to_pylist():
                 own = [np.frombuffer(t["totals"], np.int64) for t in sorted(r["totals"] or [], key=lambda t: t["bucket"])]
-                counts = np.concatenate([*own, np.zeros(0, np.int64)])[np.frombuffer(r["numbers"], np.uint32)]
                 before = np.frombuffer(r["before"], "<i8")
+                counts = np.concatenate([*own, np.zeros(0, np.int64)])[from_planes(r["numbers"], np.uint32, int(before[-1]))]
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[before])
                 docs = len(before) - 1
                 yield pa.RecordBatch.from_arrays(
