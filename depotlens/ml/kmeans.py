@@ -1,122 +1,122 @@
 """K-means for many independent groups at once (one clustering per warehouse sheet, say).
 
-Lloyd's algorithm written as DataFrame operations: every point is joined to the small centroid
-list of its (group, k, restart) combination, assigned to the nearest centroid, and centroids are
-recomputed with a grouped average.  All groups, all values of k and all restarts advance together,
-so a sweep costs one join and one aggregate per iteration.  A combination whose centroids no longer
-move is at a fixed point and is set aside, so later iterations only carry the ones still moving.
-Centroids are checkpointed every iteration: the new centroids refer to the old ones twice, so
-without a cut the plan would double in size each step; lost executors only repeat one step.  Initial centroids are distinct points chosen by a seeded hash from a bounded
-per-group candidate pool.  A group with fewer distinct points than k gets that many clusters.
+A group of up to `task_rows` rows is clustered whole inside one task, for every k and every start, so a table of many sheets takes a
+single shuffle.  A larger group is spread over the cluster with MLlib, whose parallel seeding needs few passes.  Both run Lloyd's
+algorithm until the centres stand still and keep the start with the lowest within-cluster sum of squares.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ordering import top_k
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, ship_package
 
-_COMBO = ["_k", "_restart"]
-SETTLED = 1e-20  # squared shift below which a centre stands still: sums in another order differ by more than 0
+TASK_ROWS = 50_000
 
 
-def _sq_dist(x: Column, c: Column) -> Column:
-    return F.aggregate(F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)
 
 
-def _centroid_lists(cents: DataFrame, group: Sequence[str]) -> DataFrame:
-    return cents.groupBy(*group, *_COMBO).agg(
-        F.sort_array(F.collect_list(F.struct("cluster", "c"))).alias("_cents"))
-
-
-def _assign(points: DataFrame, cents: DataFrame, group: Sequence[str], max_k: int, dim: int) -> DataFrame:
-    """Nearest centroid of each point for every (group, k, restart) its group has; ties go to the lower cluster.
-
-    Distances are unrolled into plain arithmetic over the at most `max_k` centroids of a combination,
-    so they compile with the rest of the stage instead of running as array lambdas."""
-    lists = _centroid_lists(cents, group)
-    joined = points.join(lists, list(group))
-    parts = {}
-    for j in range(max_k):
-        cent = F.try_element_at(F.col("_cents"), F.lit(j + 1))
-        terms = [(F.col("x")[i] - cent["c"][i]) * (F.col("x")[i] - cent["c"][i]) for i in range(dim)]
-        parts[f"_d{j}"] = reduce(operator.add, terms)
-        parts[f"_c{j}"] = cent["cluster"]
-    dists = [F.col(f"_d{j}") for j in range(max_k)]
-    best = F.least(*dists) if max_k > 1 else dists[0]
-    nearest = F.when(dists[0] == F.col("_best"), F.col("_c0"))
-    for j in range(1, max_k):
-        nearest = nearest.when(dists[j] == F.col("_best"), F.col(f"_c{j}"))
-    return (joined.withColumns(parts).withColumn("_best", best)
-            .select(*group, *_COMBO, "_id", "x", nearest.alias("cluster"), F.col("_best").alias("d")))
-
-
-def _means(assigned: DataFrame, group: Sequence[str], dim: int) -> DataFrame:
-    aggs = [F.avg(F.col("x")[i]).alias(f"_m{i}") for i in range(dim)]
-    return assigned.groupBy(*group, *_COMBO, "cluster").agg(*aggs).select(
-        *group, *_COMBO, "cluster", F.array(*[F.col(f"_m{i}") for i in range(dim)]).alias("c"))
+def _spread_start(points: np.ndarray, k: int, pick: np.random.Generator) -> np.ndarray:
+    """k starting centres, each drawn with a chance that grows with its squared distance from those before (k-means++)."""
+    centres = points[[pick.integers(len(points))]]
+    while len(centres) < k:
+        nearest = squared_distances(points, centres).min(axis=1)
+        if not nearest.any():  # fewer distinct points than k
+            break
+        centres = np.vstack([centres, points[pick.choice(len(points), p=nearest / nearest.sum())]])
+    return centres
 
 
-def _init(points: DataFrame, group: Sequence[str], ks: Sequence[int], restarts: int, seed: int) -> DataFrame:
-    """Starting centres: for each restart a seeded draw from all distinct points of the group, whose first k serve each k."""
-    distinct = points.groupBy(*group, "x").agg(F.min("_id").alias("_pid"))
-    drawn = (distinct.withColumn("_restart", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))))
-             .withColumn("_h", F.xxhash64(F.lit(seed), F.col("_restart"), F.col("_pid"))))
-    chosen = top_k(drawn, [*group, "_restart"], [F.col("_h"), F.col("_pid")], max(ks), "cluster")
-    chosen = chosen.withColumn("_k", F.explode(F.array(*map(F.lit, ks)))).filter(F.col("cluster") <= F.col("_k"))
-    return chosen.select(*group, *_COMBO, F.col("cluster").cast("int"), F.col("x").alias("c"))
+def lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's cluster and squared distance once no point changes clusters.  An emptied cluster restarts at the farthest point."""
+    label = None
+    for _ in range(max_iter):
+        distances = squared_distances(points, centres)
+        fresh = distances.argmin(axis=1)
+        if label is not None and (fresh == label).all():
+            break
+        label = fresh
+        sizes = np.bincount(label, minlength=len(centres))
+        sums = np.stack([np.bincount(label, weights=column, minlength=len(centres)) for column in points.T], axis=1)
+        centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
+        if (sizes == 0).any():
+            own = distances[np.arange(len(points)), label]
+            centres[np.flatnonzero(sizes == 0)[0]] = points[own.argmax()]
+            label = None
+    return fresh, distances[np.arange(len(points)), fresh]
+
+
+def best_clustering(points: np.ndarray, k: int, restarts: int, max_iter: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster and squared distance of every point in the best of `restarts` runs."""
+    runs = [lloyd(points, _spread_start(points, k, np.random.default_rng([seed, k, r])), max_iter) for r in range(restarts)]
+    return min(runs, key=lambda run: run[1].sum())
+
+
+def _within_tasks(points: DataFrame, group: list[str], ks: Sequence[int], restarts: int, max_iter: int, seed: int) -> DataFrame:
+    def cluster(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_id")  # so that the result does not depend on how rows arrive
+        x = np.array(table["x"].to_pylist(), float)
+        parts = []
+        for k in ks:
+            label, distance = best_clustering(x, k, restarts, max_iter, seed)
+            parts.append(table.drop(["x"]).append_column("k", pa.array(np.full(len(x), k, np.int32)))
+                         .append_column("cluster", pa.array(label.astype(np.int32) + 1)).append_column("d", pa.array(distance)))
+        return pa.concat_tables(parts)
+
+    kinds = dict(points.dtypes)
+    schema = ", ".join(f"`{c}` {kinds[c]}" for c in points.columns if c != "x") + ", k int, cluster int, d double"
+    return points.groupBy(*group).applyInArrow(cluster, schema)
+
+
+def _over_cluster(points: DataFrame, ks: Sequence[int], restarts: int, max_iter: int, seed: int) -> list[DataFrame]:
+    """The same for the rows of one large group."""
+    vectors = points.withColumn("_v", array_to_vector("x")).persist()
+    out = []
+    for k in ks:
+        fits = [KMeans(featuresCol="_v", predictionCol="cluster", k=k, seed=seed + r, maxIter=max_iter, tol=0.0).fit(vectors) for r in range(restarts)]
+        best = min(fits, key=lambda m: m.summary.trainingCost)
+        centres = F.lit(np.array(best.clusterCenters()).tolist())
+        distance = F.aggregate(F.zip_with("x", F.get(centres, F.col("cluster")), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+        out.append(best.transform(vectors).withColumn("d", distance).withColumn("k", F.lit(k)).withColumn("cluster", F.col("cluster") + 1)
+                   .drop("_v", "x").checkpoint())
+    vectors.unpersist()
+    return out
 
 
 def kmeans_groups(points: DataFrame, group: Sequence[str], id_col: str, features: str, ks: Sequence[int],
-                  restarts: int = 10, max_iter: int = 300, seed: int = 42, tol: float = SETTLED):
+                  restarts: int = 10, max_iter: int = 300, seed: int = 42, task_rows: int = TASK_ROWS):
     """Cluster `features` (array<double>) within each group for every k in `ks`, best of `restarts` starts.
 
     Returns (assignments, centroids, costs):
       assignments: group cols, id_col, k, cluster (1..k, arbitrary order), d (squared distance)
       centroids:   group cols, k, cluster, c (array), size
-      costs:       group cols, k, inertia (within-cluster sum of squares of the best start)"""
-    spark = points.sparkSession
+      costs:       group cols, k, inertia (within-cluster sum of squares of the best start)
+
+    A group with fewer distinct points than k gets that many clusters; an empty table gives empty results."""
+    spark, group = points.sparkSession, list(group)
     ensure_checkpoint_dir(spark)
-    group = list(group)
-    dim = len(points.select(features).first()[0])
-    pts = points.select(*group, F.col(id_col).alias("_id"), F.col(features).alias("x")).persist()
-    max_k = max(ks)
-    active = _init(pts, group, ks, restarts, seed).checkpoint(eager=True)
-    combo = Window.partitionBy(*group, *_COMBO)
-    settled = []
-    for _ in range(max_iter):
-        assigned = _assign(pts, active, group, max_k, dim)
-        fresh = _means(assigned, group, dim)
-        moved = (active.alias("o").join(fresh.alias("n"), [*group, *_COMBO, "cluster"], "left")
-                 .select(*group, *_COMBO, "cluster", F.coalesce(F.col("n.c"), F.col("o.c")).alias("c"),
-                         F.coalesce(_sq_dist(F.col("o.c"), F.col("n.c")), F.lit(0.0)).alias("_shift")))
-        moved = moved.withColumn("_moving", F.max("_shift").over(combo) > F.lit(tol)).checkpoint(eager=True)
-        settled.append(moved.filter(~F.col("_moving")).drop("_shift", "_moving"))
-        active = moved.filter(F.col("_moving")).drop("_shift", "_moving")
-        if active.isEmpty():
-            break
-    cents = reduce(DataFrame.unionByName, settled, active).checkpoint(eager=True)
-    final = _assign(pts, cents, group, max_k, dim)
-    sizes = final.groupBy(*group, *_COMBO, "cluster").agg(F.count(F.lit(1)).alias("size"))
-    k_eff = cents.groupBy(*group, *_COMBO).agg(F.count(F.lit(1)).alias("_kc"))
-    cost = (final.groupBy(*group, *_COMBO).agg(F.sum("d").alias("inertia"),
-                                                 F.count_distinct("cluster").alias("_used"))
-            .join(k_eff, [*group, *_COMBO]))
-    best = cost.groupBy(*group, "_k").agg(
-        F.min_by("_restart", F.struct((F.col("_used") < F.col("_kc")).alias("e"), "inertia", "_restart")).alias("_best"),
-        F.min_by("inertia", F.struct((F.col("_used") < F.col("_kc")).alias("e"), "inertia", "_restart")).alias("inertia"))
-    best = best.checkpoint(eager=True)
-    keep = best.select(*group, "_k", F.col("_best").alias("_restart"))
-    assignments = (final.join(keep, [*group, *_COMBO])
-                   .select(*group, F.col("_id").alias(id_col), F.col("_k").alias("k"), "cluster", "d"))
-    centroids = (cents.join(keep, [*group, *_COMBO]).join(sizes, [*group, *_COMBO, "cluster"], "left")
-                 .select(*group, F.col("_k").alias("k"), "cluster", "c",
-                         F.coalesce(F.col("size"), F.lit(0)).alias("size")))
-    pts.unpersist()
-    return assignments, centroids, best.select(*group, F.col("_k").alias("k"), "inertia")
+    ship_package(spark)
+    pts = points.select(*group, F.col(id_col).alias("_id"), F.col(features).alias("x")).checkpoint()
+    sizes = pts.groupBy(*group).count()
+    large = [r.asDict() for r in sizes.filter(F.col("count") > task_rows).drop("count").collect()]
+    same = lambda row: reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in row.items()])
+    small = pts.filter(~reduce(lambda a, b: a | b, map(same, large))) if large else pts
+    parts = [_within_tasks(small, group, ks, restarts, max_iter, seed)]
+    for row in large:
+        parts += _over_cluster(pts.filter(same(row)), ks, restarts, max_iter, seed)
+    labelled = reduce(DataFrame.unionByName, parts).checkpoint()
+    dim = len((pts.select("x").first() or [[]])[0])
+    centroids = (labelled.join(pts, [*group, "_id"]).groupBy(*group, "k", "cluster")
+                 .agg(F.array(*[F.avg(F.col("x")[i]) for i in range(dim)]).alias("c"), F.count("*").alias("size")))
+    assignments = labelled.select(*group, F.col("_id").alias(id_col), "k", "cluster", "d")
+    return assignments, centroids, labelled.groupBy(*group, "k").agg(F.sum("d").alias("inertia"))

@@ -1,81 +1,93 @@
-"""Mean Euclidean silhouette per group without emitting point pairs as rows.
+"""Mean Euclidean silhouette per group, for one or several labelings, without emitting point pairs as rows.
 
-Points of a group are split into hash blocks of about `block_size` rows, and every point is an
-anchor.  Each (group, point block, anchor block) task sums the distances from its anchors to its
-points per cluster in NumPy, so a task holds at most two blocks however large the group is.  Only
-(anchor, cluster, sum, count) rows leave a task; a grouped sum then gives each anchor's a and b.
-The result is the exact silhouette; the work is quadratic in the group size, spread over
-(points / block_size)^2 tasks per group.
+Points of a group are split into hash blocks of about `block_size` rows.  Each pair of blocks meets in one task, which works out
+their distances once and sums them per point and cluster, in both directions and for every labeling.  A task holds at most two
+blocks however large the group is.  Only (point, labeling, cluster, sum, count) rows leave it; a grouped sum then gives each
+point's a and b.  The result is the exact silhouette; the work is quadratic in the group size, spread over its pairs of blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 
-_PARTIAL_SCHEMA = "_g string, _aid string, _alabel string, label string, dist_sum double, cnt long"
+ROWS_AT_ONCE = 1024
+_SUMS = "_g string, _id string, labeling int, own string, label string, s double, n long"
 
 
-def _partial_sums(points: pd.DataFrame, anchors: pd.DataFrame) -> pd.DataFrame:
-    if points.empty or anchors.empty:
-        return pd.DataFrame(columns=["_g", "_aid", "_alabel", "label", "dist_sum", "cnt"])
-    g = anchors["_ag"].iloc[0]
-    px = np.vstack(points["x"].to_numpy()).astype(float)
-    labels = points["label"].to_numpy()
-    uniq = np.unique(labels)
-    masks = [(u, labels == u) for u in uniq]
-    rows = []
-    ax_all = np.vstack(anchors["ax"].to_numpy()).astype(float)
-    for start in range(0, len(anchors), 1024):
-        ax = ax_all[start:start + 1024]
-        d2 = (ax * ax).sum(1)[:, None] + (px * px).sum(1)[None, :] - 2.0 * ax @ px.T
-        dist = np.sqrt(np.maximum(d2, 0.0))
-        ids = anchors["_aid"].iloc[start:start + 1024].to_numpy()
-        alab = anchors["_alabel"].iloc[start:start + 1024].to_numpy()
-        for u, m in masks:
-            sums = dist[:, m].sum(1)
-            rows.append(pd.DataFrame({"_g": g, "_aid": ids, "_alabel": alab, "label": u, "dist_sum": sums,
-                                      "cnt": int(m.sum())}))
-    return pd.concat(rows, ignore_index=True)
+def _distance_sums(table: pa.Table) -> pa.Table:
+    """Sums of distances between the points of two blocks (or within one), per point, labeling and cluster of the other side."""
+    block, x = table["_b"].to_numpy(), np.array(table["x"].to_pylist(), float)
+    labels = np.array(table["labels"].to_pylist(), object)
+    sides = [np.flatnonzero(block == b) for b in np.unique(block)]
+    if len(sides) == 1 and table["_lo"][0].as_py() != table["_hi"][0].as_py():
+        return pa.table({c.split()[0]: [] for c in _SUMS.split(", ")}, schema=_schema())
+    one, other = sides[0], sides[-1]
+    coded = [np.unique(labels[:, j].astype(str), return_inverse=True) for j in range(labels.shape[1])]
+    sums = [np.zeros((len(x), len(names))) for names, _ in coded]
+    squares = (x * x).sum(axis=1)
+    for at in range(0, len(one), ROWS_AT_ONCE):
+        rows = one[at:at + ROWS_AT_ONCE]
+        distance = np.sqrt(np.maximum(squares[rows][:, None] + squares[other] - 2 * x[rows] @ x[other].T, 0))
+        for total, (names, code) in zip(sums, coded):
+            total[rows] += distance @ np.eye(len(names))[code[other]]
+            if one is not other:
+                total[other] += distance.T @ np.eye(len(names))[code[rows]]
+    ids, parts = np.array(table["_id"].to_pylist(), object), []
+    for j, (total, (names, code)) in enumerate(zip(sums, coded)):
+        for rows, across in [(one, other)] + [(other, one)] * (one is not other):
+            counts = np.bincount(code[across], minlength=len(names))
+            met = np.flatnonzero(counts)
+            parts.append(pa.table({
+                "_g": pa.array([table["_g"][0].as_py()] * (len(rows) * len(met))), "_id": pa.array(np.repeat(ids[rows], len(met))),
+                "labeling": pa.array(np.full(len(rows) * len(met), j, np.int32)), "own": pa.array(np.repeat(names[code[rows]], len(met)).astype(object)),
+                "label": pa.array(np.tile(names[met], len(rows)).astype(object)), "s": pa.array(total[np.ix_(rows, met)].reshape(-1)),
+                "n": pa.array(np.tile(counts[met], len(rows)))}))
+    return pa.concat_tables(parts).cast(_schema())
 
 
-def silhouette_by_group(points: DataFrame, group: Sequence[str], id_col: str, label_col: str, features: str,
-                        block_size: int = 2048, seed: int = 42) -> DataFrame:
-    """Per group: points, distinct labels and the mean silhouette (null with fewer than two labels).
+def _schema() -> pa.Schema:
+    kinds = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "long": pa.int64()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in _SUMS.split(", "))])
+
+
+def silhouettes(points: DataFrame, group: Sequence[str], id_col: str, label_cols: Sequence[str], features: str,
+                block_size: int = 2048, seed: int = 42) -> DataFrame:
+    """Per group and labeling (its position in `label_cols`): points, distinct labels and the mean silhouette (null with fewer than two).
 
-    s = (b - a) / max(a, b) per point, 0 when the point is alone in its cluster or max(a, b) is 0."""
-    spark = points.sparkSession
-    ship_package(spark)
+    s = (b - a) / max(a, b) per point, 0 when the point is alone in its cluster or max(a, b) is 0.  No label may be null."""
+    ship_package(points.sparkSession)
     group = list(group)
     key = F.to_json(F.struct(*group)) if group else F.lit("all")
     pts = points.select(*group, key.alias("_g"), F.col(id_col).cast("string").alias("_id"),
-                        F.col(label_col).cast("string").alias("label"), F.col(features).alias("x"))
-    sizes = pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("label").alias("_labels"))
-    sizes = sizes.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int"))
-    blocked = pts.join(sizes, "_g").withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.col("_id")), F.col("_nb")).cast("int"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    point_side = blocked.select("_g", "_b", every_block.alias("_ab"), "label", "x")
-    anchor_side = blocked.select(F.col("_g").alias("_ag"), every_block.alias("_apb"), F.col("_b").alias("_aab"),
-                                 F.col("_id").alias("_aid"), F.col("label").alias("_alabel"), F.col("x").alias("ax"))
-    partial = (point_side.groupBy("_g", "_b", "_ab")
-               .cogroup(anchor_side.groupBy("_ag", "_apb", "_aab")).applyInPandas(_partial_sums, _PARTIAL_SCHEMA))
-    per = partial.groupBy("_g", "_aid", "_alabel", "label").agg(F.sum("dist_sum").alias("s"), F.sum("cnt").alias("n"))
-    own = per.filter(F.col("label") == F.col("_alabel")).select(
-        "_g", "_aid", F.when(F.col("n") > 1, F.col("s") / (F.col("n") - 1)).alias("a"), F.col("n").alias("_own_n"))
-    other = (per.filter(F.col("label") != F.col("_alabel")).groupBy("_g", "_aid")
-             .agg(F.min(F.col("s") / F.col("n")).alias("b")))
-    s = (own.join(other, ["_g", "_aid"], "left")
-         .withColumn("s", F.when((F.col("_own_n") <= 1) | F.col("b").isNull(), F.lit(0.0))
-                     .when(F.greatest("a", "b") == 0, F.lit(0.0))
-                     .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))))
-    mean = s.groupBy("_g").agg(F.avg("s").alias("_sil"))
-    keys = pts.select(*group, "_g").dropDuplicates(["_g"])
-    return (keys.join(sizes, "_g").join(mean, "_g", "left")
-            .select(*group, F.col("_n").alias("skus"), F.col("_labels").alias("clusters"),
-                    F.when(F.col("_labels") >= 2, F.col("_sil")).alias("silhouette")))
+                        F.array(*[F.col(c).cast("string") for c in label_cols]).alias("labels"), F.col(features).alias("x"))
+    distinct = [F.count_distinct(F.col("labels")[j]) for j in range(len(label_cols))]
+    sizes = pts.groupBy("_g").agg(F.count("*").alias("_n"), F.array(*distinct).alias("_labels"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / block_size)).cast("int")
+    dealt = (pts.join(sizes.select("_g", blocks.alias("_nb")), "_g")
+             .withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), "_id"), F.col("_nb")).cast("int"))
+             .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
+             .select("_g", F.least("_b", "_with").alias("_lo"), F.greatest("_b", "_with").alias("_hi"), "_b", "_id", "labels", "x"))
+    sums = dealt.groupBy("_g", "_lo", "_hi").applyInArrow(_distance_sums, _SUMS)
+    per = sums.groupBy("_g", "_id", "labeling", "own", "label").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    mine = F.col("own") == F.col("label")
+    a, b = F.col("a"), F.col("b")
+    each = (per.groupBy("_g", "_id", "labeling").agg(
+        F.max(F.when(mine & (F.col("n") > 1), F.col("s") / (F.col("n") - 1))).alias("a"), F.min(F.when(~mine, F.col("s") / F.col("n"))).alias("b"))
+        .withColumn("s", F.when(a.isNull() | b.isNull() | (F.greatest(a, b) == 0), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))))
+    mean = each.groupBy("_g", "labeling").agg(F.avg("s").alias("_sil"))
+    keys = pts.select(*group, "_g").dropDuplicates(["_g"]).join(sizes, "_g").select("*", F.posexplode("_labels").alias("labeling", "clusters"))
+    return (keys.join(mean, ["_g", "labeling"], "left")
+            .select(*group, "labeling", F.col("_n").alias("skus"), "clusters", F.when(F.col("clusters") >= 2, F.col("_sil")).alias("silhouette")))
+
+
+def silhouette_by_group(points: DataFrame, group: Sequence[str], id_col: str, label_col: str, features: str,
+                        block_size: int = 2048, seed: int = 42) -> DataFrame:
+    """The same for a single labeling."""
+    return silhouettes(points, group, id_col, [label_col], features, block_size, seed).drop("labeling")

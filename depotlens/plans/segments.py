@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..ml.kmeans import kmeans_groups
 from ..ml.pca import pca2_by_group
-from ..ml.silhouette import silhouette_by_group
+from ..ml.silhouette import silhouettes
 from .parcels import FEATURE_COLUMNS, KEY, customer_month_features_percent
 
 SEGMENT_KS = [2, 3, 4, 5]
@@ -27,36 +27,24 @@ def standardized_months(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(*KEY, *FEATURE_COLUMNS, "z", "_row", _GROUP))
 
 
-_RUNS: dict = {}
-
-
-def segmentation_run(spark: SparkSession, base_dir: str):
-    """Clusterings for k = 2..5, their silhouettes, and the chosen k (highest silhouette, lowest k on ties)."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key in _RUNS:
-        return _RUNS[key]
-    months = standardized_months(spark, base_dir).checkpoint(eager=True)
-    assignments, centroids, costs = kmeans_groups(months, [_GROUP], "_row", "z", SEGMENT_KS)
-    assignments = assignments.checkpoint(eager=True)
-    sils = []
-    for k in SEGMENT_KS:
-        labelled = months.join(assignments.filter(F.col("k") == k).select("_row", "cluster"), "_row")
-        s = silhouette_by_group(labelled, [_GROUP], "_row", "cluster", "z").select(
-            F.lit(k).alias("k"), "silhouette")
-        sils.append(s)
-    sil = sils[0]
-    for s in sils[1:]:
-        sil = sil.unionByName(s)
-    table = costs.select(F.col("k").cast("int").alias("k"), "inertia").join(sil, "k")
-    table = table.checkpoint(eager=True)
-    chosen = table.agg(F.min_by("k", F.struct(-F.col("silhouette"), F.col("k"))).alias("chosen")).first()["chosen"]
-    selection = table.withColumn("chosen", F.col("k") == F.lit(chosen))
-    raw = months.join(assignments.filter(F.col("k") == chosen).select("_row", F.col("cluster").alias("_raw")), "_row")
-    order = raw.groupBy("_raw").agg(F.avg("monthly_volume").alias("_vol"))
-    numbering = order.select("_raw", F.row_number().over(Window.orderBy("_vol", "_raw")).cast("int").alias("cluster"))
-    segments = raw.join(F.broadcast(numbering), "_raw").withColumn("k", F.lit(chosen).cast("int")).drop("_raw")
-    _RUNS[key] = (segments, selection)
-    return _RUNS[key]
+def segmentation_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every shipper-month with its features and segment, and the model-selection table for k = 2..5.
+
+    The chosen k has the highest silhouette, the lowest k on ties.  Distances are worked out once for all four clusterings."""
+    months = standardized_months(spark, base_dir).checkpoint()
+    assignments, _, costs = kmeans_groups(months, [_GROUP], "_row", "z", SEGMENT_KS)
+    labels = {k: f"cluster_{k}" for k in SEGMENT_KS}
+    wide = assignments.groupBy("_row").agg(*[F.max(F.when(F.col("k") == k, F.col("cluster"))).alias(c) for k, c in labels.items()])
+    labelled = months.join(wide, "_row").checkpoint()
+    fit = silhouettes(labelled, [_GROUP], "_row", list(labels.values()), "z").withColumn("k", F.lit(SEGMENT_KS)[F.col("labeling")])
+    table = costs.select("k", "inertia").join(fit.select("k", "silhouette"), "k").checkpoint()
+    best = table.orderBy(F.desc_nulls_last("silhouette"), "k").first()
+    chosen = best["k"] if best else SEGMENT_KS[0]
+    raw = labelled.withColumnRenamed(labels[chosen], "_raw").drop(*labels.values())
+    order = raw.groupBy("_raw").agg(F.avg("monthly_volume").alias("_vol"))  # one row per segment
+    numbering = order.select("_raw", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy("_vol", "_raw")).cast("int").alias("cluster"))
+    segments = raw.join(F.broadcast(numbering), "_raw").withColumn("k", F.lit(chosen)).drop("_raw")
+    return segments, table.withColumn("chosen", F.col("k") == chosen)
 
 
 def customer_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:

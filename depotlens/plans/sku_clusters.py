@@ -64,22 +64,11 @@ def cluster_skus(spark: SparkSession, base_dir: str, ks=(SKU_CLUSTERS,)):
     return skus, assignments, centroids, costs
 
 
-_RUNS: dict = {}
-
-
-def _clustered(spark: SparkSession, base_dir: str):
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _RUNS:
-        _RUNS[key] = _cluster_and_label(spark, base_dir)
-    return _RUNS[key]
-
-
-def _cluster_and_label(spark: SparkSession, base_dir: str):
+def labelled_skus(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """SKU lines with their cluster, its type and strategy; and the profile of every cluster."""
     skus, assignments, centroids, _ = cluster_skus(spark, base_dir)
-    assignments = assignments.checkpoint(eager=True)
-    centroids = centroids.checkpoint(eager=True)
     w = Window.partitionBy("upload_id").orderBy(F.col("c")[1], F.col("cluster"))
-    numbering = centroids.filter(F.col("size") > 0).select(
+    numbering = centroids.select(
         "upload_id", F.col("cluster").alias("_raw"), F.row_number().over(w).cast("int").alias("cluster"))
     labelled = (skus.join(assignments.select("upload_id", "sku_id", F.col("cluster").alias("_raw")),
                           ["upload_id", "sku_id"])
@@ -95,13 +84,13 @@ def _cluster_and_label(spark: SparkSession, base_dir: str):
 
 def sku_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five k-means groups per sheet on standardized features, each with a type and storage strategy."""
-    labelled, _ = _clustered(spark, base_dir)
+    labelled, _ = labelled_skus(spark, base_dir)
     return labelled.select("upload_id", "sku_id", "cluster", "cluster_type", "strategy")
 
 
 def sku_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, unscaled feature means, type and strategy of each SKU cluster of each sheet."""
-    _, profile = _clustered(spark, base_dir)
+    _, profile = labelled_skus(spark, base_dir)
     return profile.select("upload_id", "cluster", "sku_count", *AVG_COLUMNS, "cluster_type", "strategy")
 
 
@@ -120,3 +109,13 @@ def prior_cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of each sheet's earlier SKU clusters on standardized features."""
     skus = scaled_skus(spark, base_dir).filter(F.col("prior_cluster").isNotNull()).withColumn("z", F.array(*Z_COLUMNS))
     return silhouette_by_group(skus, ["upload_id"], "sku_id", "prior_cluster", "z")
+
+
+def sku_cluster_member_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The members of each SKU cluster of each sheet in one row: their count, codes and names in code order.
+
+    A cluster lies within one sheet, so its lists stay as short as the sheet."""
+    labelled, _ = labelled_skus(spark, base_dir)
+    members = F.array_sort(F.collect_list(F.struct("sku_id", "sku_name")))
+    return (labelled.groupBy("upload_id", "cluster").agg(F.count("*").alias("member_count"), members.alias("_members"))
+            .select("upload_id", "cluster", "member_count", F.col("_members.sku_id").alias("sku_ids"), F.col("_members.sku_name").alias("sku_names")))
