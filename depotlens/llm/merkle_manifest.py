@@ -1,9 +1,10 @@
 """A manifest that proves each row of a dataset: hash trees by group, under one root.
 
 Each row is a leaf, the hash of its fields.  Within a group, every `FANOUT` neighbours in order have one parent, the hash of their
-hashes laid end to end, until one node is left; the groups' own roots make a tree of the same kind.  Spark builds a tree level by
-level.  On each level, windows over blocks of many runs fetch the neighbours at every distance up to FANOUT - 1, and what lies in
-another run is masked.  No group has to fit one task."""
+hashes laid end to end, until one node is left; the groups' own roots make a tree of the same kind.  A window over a block of
+`FANOUT ** LEVELS` neighbours climbs `LEVELS` levels at once: a node's hash stands in the row of its first leaf, so its siblings lie at
+fixed distances before and after, and what belongs to another run is masked.  The blocks' own tops are climbed next, in the same way.
+No group has to fit one task."""
 
 from __future__ import annotations
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from depotlens.llm.arrow_text import stored
 
 FANOUT = 8
-BLOCK = FANOUT ** 4
+LEVELS = 4
+BLOCK = FANOUT ** LEVELS
 PROOF = "array<struct<before: string, after: string>>"
 
 
@@ -45,39 +47,45 @@ def numbered(nodes: DataFrame, *order: str) -> DataFrame:
     return ranged.join(parts, ["owner", "part"]).withColumn("place", F.col("row") + F.col("shift")).drop("row", "part", "shift")
 
 
-def with_siblings(level: DataFrame) -> DataFrame:
-    """Add before and after: the hashes of the other nodes of each node's run, laid end to end."""
-    near = Window.partitionBy("owner", F.floor(F.col("place") / BLOCK)).orderBy("place")
-    slot = F.col("place") % FANOUT
-    run = F.least(F.lit(FANOUT), F.col("size") - F.col("place") + slot)
-    before = [F.when(slot >= k, F.lag("hash", k).over(near)) for k in range(FANOUT - 1, 0, -1)]
-    after = [F.when(slot + k < run, F.lead("hash", k).over(near)) for k in range(1, FANOUT)]
-    return level.withColumns({"before": F.concat_ws("", *before), "after": F.concat_ws("", *after)})
-
-
-def tree_levels(leaves: DataFrame) -> list[DataFrame]:
-    """All levels over leaves with owner, place, size and hash, from the leaves to where every owner has one node."""
-    levels = [leaves.select("owner", "place", "size", "hash")]
-    while (levels[-1].agg(F.max("size")).first()[0] or 0) > 1:
-        first = with_siblings(levels[-1]).filter(F.col("place") % FANOUT == 0)
-        levels.append(stored(first.select(
-            "owner", F.floor(F.col("place") / FANOUT).alias("place"), F.ceil(F.col("size") / FANOUT).alias("size"),
-            F.when(F.col("size") == 1, F.col("hash")).otherwise(F.sha2(F.concat("hash", "after"), 256)).alias("hash"))))
-    return levels
-
-
-def proofs(leaves: DataFrame, levels: list[DataFrame], above: DataFrame) -> DataFrame:
+def climb(nodes: DataFrame) -> DataFrame:
+    """Add block, top (in the first row of each block, its hash after LEVELS levels) and path: the hashes before and after each
+    row's own node on every level that has more than one node.  nodes: owner, place, size, hash."""
+    near = Window.partitionBy("owner", "block").orderBy("place")
+    so_far = near.rowsBetween(Window.unboundedPreceding, 0)
+    out, path = nodes.withColumn("block", F.floor(F.col("place") / BLOCK)).withColumn("top", F.col("hash")), []
+    for level in range(LEVELS):
+        step = FANOUT ** level
+        node, count = F.floor(F.col("place") / step), F.ceil(F.col("size") / step)
+        first, slot = F.col("place") % step == 0, node % FANOUT
+        run = F.least(F.lit(FANOUT), count - node + slot)
+        before = [F.when(slot >= k, F.lag("top", k * step).over(near)) for k in range(FANOUT - 1, 0, -1)]
+        after = [F.when(slot + k < run, F.lead("top", k * step).over(near)) for k in range(1, FANOUT)]
+        out = out.withColumn("sides", F.when(first, F.struct(F.concat_ws("", *before).alias("before"), F.concat_ws("", *after).alias("after"))))
+        parent = F.when(count > 1, F.sha2(F.concat("top", "sides.after"), 256)).otherwise(F.col("top"))
+        out = out.withColumns({f"sides{level}": F.last("sides", ignorenulls=True).over(so_far), "top": F.when(first & (slot == 0), parent)})
+        path.append(F.when(count > 1, F.array(f"sides{level}")).otherwise(F.array().cast(PROOF)))
+    return out.withColumn("path", F.concat(*path)).select(*nodes.columns, "block", "top", "path")
+
+
+def summits(leaves: DataFrame) -> list[DataFrame]:
+    """The leaves, the tops of their blocks, the tops of those tops' blocks, and so on until every owner has one node."""
+    stages = [leaves]
+    while len(stages) == 1 or (stages[-1].agg(F.max("size")).first()[0] or 0) > 1:
+        tops = climb(stages[-1].select("owner", "place", "size", "hash")).filter(F.col("place") % BLOCK == 0)
+        stages.append(stored(tops.select("owner", F.col("block").alias("place"), F.ceil(F.col("size") / BLOCK).alias("size"), F.col("top").alias("hash"))))
+    return stages
+
+
+def proofs(stages: list[DataFrame], above: DataFrame) -> DataFrame:
     """Add to leaves what `above` says of their owner (owner, proof, ...), with each leaf's own siblings put before its proof.
 
-    Proofs grow from the top down, so that what many leaves share is joined once for each of their parents."""
+    Proofs grow from the top down, so that what a block's leaves share is joined once for the block."""
     told = [c for c in above.columns if c not in ("owner", "proof")]
-    over = above.withColumn("over", F.lit(0).cast("long"))
-    for level in [*levels[:0:-1], leaves]:
-        own = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast(PROOF))
-        joined = (with_siblings(level).withColumn("over", F.floor(F.col("place") / FANOUT)).join(over, ["owner", "over"])
-                  .withColumn("proof", F.concat(own, "proof")))
-        over = joined.select("owner", F.col("place").alias("over"), "proof", *told)
-    return joined.select(*leaves.columns, "proof", *told)
+    over = above.withColumn("block", F.lit(0).cast("long"))
+    for nodes in reversed(stages[:-1]):
+        joined = climb(nodes).join(over, ["owner", "block"]).withColumn("proof", F.concat("path", "proof"))
+        over = joined.select("owner", F.col("place").alias("block"), "proof", *told)
+    return joined.select(*stages[0].columns, "proof", *told)
 
 
 def manifest(docs: DataFrame, fields: list[str], group_col: str, order_col: str, keep: dict[str, Column] | None = None) -> DataFrame:
@@ -94,10 +102,10 @@ def manifest(docs: DataFrame, fields: list[str], group_col: str, order_col: str,
                          F.col(order_col).alias("rank"), leaf_hash(*[F.col(c) for c in fields]).alias("hash"),
                          *[value.alias(name) for name, value in extra.items()])
     leaves = numbered(leaves, "rank", "hash")
-    levels = tree_levels(leaves)
-    groups = numbered(levels[-1].select(F.lit("").alias("owner"), F.col("owner").alias("group"), "hash"), "group")
-    upper = tree_levels(groups)
+    stages = summits(leaves)
+    groups = numbered(stages[-1].select(F.lit("").alias("owner"), F.col("owner").alias("group"), "hash"), "group")
+    upper = summits(groups)
     root = upper[-1].select("owner", F.col("hash").alias("root"), F.array().cast(PROOF).alias("proof"))
-    above = stored(proofs(groups, upper, root).select(F.col("group").alias("owner"), "proof", F.col("hash").alias("subroot"), "root"))
-    return proofs(leaves, levels, above).select(F.col("rank").alias(order_col), F.col("hash").alias("leaf"), "subroot", "root", "proof",
+    above = stored(proofs(upper, root).select(F.col("group").alias("owner"), "proof", F.col("hash").alias("subroot"), "root"))
+    return proofs(stages, above).select(F.col("rank").alias(order_col), F.col("hash").alias("leaf"), "subroot", "root", "proof",
                                                 *[F.col(name).alias(name[5:]) for name in extra])

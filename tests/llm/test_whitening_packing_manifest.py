@@ -127,7 +127,10 @@ def brute_manifest(rows, lowered):
     return out
 
 
-def test_manifest_equals_trees_built_on_lists(spark, tmp_path):
+@pytest.mark.parametrize("levels", [1, merkle_manifest.LEVELS])
+def test_manifest_equals_trees_built_on_lists(spark, tmp_path, monkeypatch, levels):
+    monkeypatch.setattr(merkle_manifest, "LEVELS", levels)
+    monkeypatch.setattr(merkle_manifest, "BLOCK", merkle_manifest.FANOUT ** levels)
     rows, docs = made_up_documents(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
