@@ -120,6 +120,20 @@ def dispatch_pareto_front(spark: SparkSession, base_dir: str) -> DataFrame:
     return front_plans(_plans(spark, base_dir)).select("scenario_id", "plan_id", "days", "total_cost", "front_rank")
 
 
+def dominated_plans(plans: DataFrame) -> DataFrame:
+    """Plans off the front, each with the cheapest plan that is no slower: that one is never dearer, and better on one of the two."""
+    w = Window.partitionBy("scenario_id").orderBy("days", "total_cost", "plan_no").rowsBetween(Window.unboundedPreceding, 0)
+    better = F.min(F.struct("total_cost", "days", "plan_no", "plan_id")).over(w)
+    return (mark_front(plans).withColumn("_better", better).filter(~F.col("on_front"))
+            .select("scenario_id", "plan_id", "days", "total_cost", F.col("_better.plan_id").alias("dominated_by"),
+                    (F.col("days") - F.col("_better.days")).alias("days_lost"), (F.col("total_cost") - F.col("_better.total_cost")).alias("cost_lost")))
+
+
+def dispatch_dominated_plans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each dominated fleet plan with one plan that beats it, and what it loses against that."""
+    return dominated_plans(_plans(spark, base_dir))
+
+
 def dominance_summary(plans: DataFrame) -> DataFrame:
     marked = mark_front(plans)
     counts = marked.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("plans"),

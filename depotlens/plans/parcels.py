@@ -45,21 +45,14 @@ def dated(df: DataFrame) -> DataFrame:
     return with_ship_day(df).filter(F.col("ship_day").isNotNull()).withColumn("month", month_key("ship_day"))
 
 
-def _whole_row_key() -> Column:
-    return F.struct(*[F.col(c) for c in PARCEL_COLUMNS])
-
-
 def flag_duplicates(df: DataFrame) -> DataFrame:
     """Add `duplicate`: of n equal rows (nulls equal), exactly n - 1 are marked.
 
-    The kept copy is the one with the smallest row id; the per-row minimum comes from a
-    partial aggregate joined back on the whole row, so a very large group of copies is
-    split by the adaptive skew-join handling instead of landing in one task."""
-    with_id = df.withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_row", _whole_row_key())
-    firsts = with_id.groupBy("_row").agg(F.min("_row_id").alias("_first_id"))
-    return (with_id.join(firsts, "_row")
-            .withColumn("duplicate", F.col("_row_id") != F.col("_first_id"))
-            .drop("_row", "_row_id", "_first_id"))
+    Equal rows are counted, then written out again as often as they came.  Counts are summed before the shuffle, so many copies of
+    one row cost no more than one."""
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
+    return (df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).withColumn("_copy", copy)
+            .withColumn("duplicate", F.col("_copy") > 1).drop("_copies", "_copy"))
 
 
 def validate_parcels(df: DataFrame) -> DataFrame:
