@@ -1,4 +1,4 @@
-"""Principal components per group.
+"""Principal components per group, and a map fitted on some rows that also places others.
 
 Each group's population covariance matrix is one partial aggregate of centred products; only
 the d x d matrices (one row per group) go through NumPy for the eigen-decomposition, and the
@@ -8,10 +8,14 @@ projection is a column expression joined back by group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -56,3 +60,28 @@ def pca2_by_group(df: DataFrame, group: Sequence[str], features: Sequence[str])
     dot = lambda comp: sum((F.col(f"_c_{f}") * F.col(comp)[i] for i, f in enumerate(features)), F.lit(0.0))
     out = centred.join(comps, group).withColumn("pc1", dot("_pc1")).withColumn("pc2", dot("_pc2"))
     return out.drop("_pc1", "_pc2", *[f"_mean_{f}" for f in features], *[f"_c_{f}" for f in features])
+
+
+@dataclass
+class Axes:
+    means: list[float]
+    components: list[list[float]]
+
+    def placed(self, features: Column) -> list[Column]:
+        """pc1 and pc2 of an array of numbers."""
+        centred = F.zip_with(features, F.array(*map(F.lit, self.means)), lambda x, m: x - m)
+        return [F.aggregate(F.zip_with(centred, F.array(*map(F.lit, c)), lambda x, w: x * w), F.lit(0.0), lambda total, part: total + part)
+                .alias(f"pc{i}") for i, c in enumerate(self.components, 1)]
+
+
+def fit_axes(rows: DataFrame, features: Column) -> Axes:
+    """The first two principal components of an array of numbers, each with its largest entry positive; zeros with fewer than two rows."""
+    data = rows.select(array_to_vector(features).alias("x")).persist()
+    found = data.groupBy(F.lit("all rows")).agg(Summarizer.metrics("count", "mean").summary(F.col("x")).alias("s")).first()
+    means = found["s"]["mean"].toArray() if found else np.zeros(0)
+    components = np.zeros((2, len(means)))
+    if found and found["s"]["count"] > 1:
+        components = PCA(k=2, inputCol="x", outputCol="pc").fit(data).pc.toArray().T
+        components = components * np.where(np.take_along_axis(components, np.abs(components).argmax(1)[:, None], 1) < 0, -1.0, 1.0)
+    data.unpersist()
+    return Axes(means.tolist(), components.tolist())

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import round_half_even
 from ..ml.features import FeatureSpec, fit_feature_spec
+from ..ml.least_squares import LinearFit, fit_least_squares
 from ..ml.metrics import regression_metrics
 from ..operators.ordering import rank_within
 from ..operators.relational import grouped_counts_with_pct
+from ..sources.published import publish_tables, read_published, shared_folder
 from .inventory import change_bands, move_priority, with_pallet_placement, with_stock_policy
 from .sku_sheets import sku_lines, with_inventory_defaults
 
@@ -66,42 +67,27 @@ def sku_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
 @dataclass
 class DemandModel:
     spec: FeatureSpec
-    model: object
+    fit: LinearFit
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        vec = self.spec.transform(df).withColumnRenamed("features", "_features")
-        return self.model.transform(vec).withColumnRenamed("prediction", out).drop("_features")
+        return df.withColumn(out, self.fit.predicted(F.array(*self.spec.columns())))
 
 
-_FITTED: dict = {}
+def fit_demand_model(rows: DataFrame) -> DemandModel:
+    """Fit the model on the training side of labelled rows."""
+    train = rows.filter(F.col("side") == "train")
+    spec = fit_feature_spec(train, DEMAND_NUMERIC, DEMAND_CATEGORICAL, impute=False, null_category=NULL_CATEGORY)
+    return DemandModel(spec, fit_least_squares(train, F.array(*spec.columns()), F.col(LABEL)))
 
 
-def fit_demand_model(spark: SparkSession, base_dir: str) -> DemandModel:
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _FITTED:
-        train = labelled(spark, base_dir).filter(F.col("side") == "train")
-        spec = fit_feature_spec(train, DEMAND_NUMERIC, DEMAND_CATEGORICAL, impute=False, null_category=NULL_CATEGORY)
-        data = spec.transform(train).withColumnRenamed("features", "_features").select("_features", LABEL).persist()
-        model = LinearRegression(featuresCol="_features", labelCol=LABEL, solver="normal", regParam=0.0,
-                                 elasticNetParam=0.0, fitIntercept=True).fit(data)
-        data.unpersist()
-        _FITTED[key] = DemandModel(spec, model)
-    return _FITTED[key]
-
-
-def demand_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit of the demand model on its training and held-out rows: rows, R², MAE, RMSE, MAPE."""
-    model = fit_demand_model(spark, base_dir)
-    scored = model.predict(labelled(spark, base_dir), "predicted").withColumn("actual", F.col(LABEL))
+def model_metrics(model: DemandModel, rows: DataFrame) -> DataFrame:
+    scored = model.predict(rows, "predicted").withColumn("actual", F.col(LABEL))
     return regression_metrics(scored, ["side"]).select("side", "rows", "r2", "mae", "rmse", "mape")
 
 
-def demand_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature, coefficient (2 decimals), magnitude and sign, largest magnitude first; the intercept last."""
-    model = fit_demand_model(spark, base_dir)
-    coefs = [float(x) for x in model.model.coefficients.toArray()]
-    rows = [(n, c) for n, c in zip(model.spec.names, coefs)]
-    df = spark.createDataFrame(rows + [("(intercept)", float(model.model.intercept))], "feature string, raw double")
+def coefficient_table(spark: SparkSession, model: DemandModel) -> DataFrame:
+    rows = [(name, float(c)) for name, c in zip(model.spec.names, model.fit.coefficients)]
+    df = spark.createDataFrame(rows + [("(intercept)", model.fit.intercept)], "feature string, raw double")
     coef = round_half_even(F.col("raw"), 2)
     out = df.select("feature", coef.alias("coefficient"), F.abs(coef).alias("magnitude"),
                     F.when(coef > 0, "positive").when(coef < 0, "negative").otherwise("zero").alias("sign"),
@@ -110,8 +96,22 @@ def demand_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.drop("_last")
 
 
-def forecast_plan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = fit_demand_model(spark, base_dir)
+def demand_model(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Fit the demand model, publish its metrics and coefficients, and return the metrics per side: rows, R², MAE, RMSE, MAPE."""
+    root = root or shared_folder(spark, "demand-model")
+    rows = labelled(spark, base_dir)
+    model = fit_demand_model(rows)
+    publish_tables(spark, root, {"metrics": lambda: model_metrics(model, rows), "coefficients": lambda: coefficient_table(spark, model)})
+    return read_published(spark, root, "metrics")
+
+
+def demand_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature, coefficient (2 decimals), magnitude and sign, largest magnitude first; the intercept last."""
+    return coefficient_table(spark, fit_demand_model(labelled(spark, base_dir)))
+
+
+def forecast_plan_rows(spark: SparkSession, base_dir: str, model: DemandModel | None = None) -> DataFrame:
+    model = model or fit_demand_model(labelled(spark, base_dir))
     lines = demand_inputs(sku_lines(spark, base_dir))
     scored = model.predict(lines, "_raw")
     demand = round_half_even(F.greatest(F.lit(0.0), F.col("_raw")), 0)
@@ -148,7 +148,9 @@ def pallet_plan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = sku_lines(spark, base_dir)
     counts = lines.agg(F.count(F.lit(1)).alias("skus"),
                        F.count_if(F.coalesce(F.col("palletized"), F.lit(0)) == 1).alias("palletized"))
-    fit = demand_model(spark, base_dir)
+    rows = labelled(spark, base_dir)
+    model = fit_demand_model(rows)
+    fit = model_metrics(model, rows)
     sides = fit.agg(
         F.coalesce(F.max(F.when(F.col("side") == "train", F.col("rows"))), F.lit(0)).alias("train_rows"),
         F.coalesce(F.max(F.when(F.col("side") == "test", F.col("rows"))), F.lit(0)).alias("test_rows"),
@@ -156,7 +158,7 @@ def pallet_plan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.when(F.col("side") == "test", F.col("mae"))).alias("test_mae"),
         F.max(F.when(F.col("side") == "test", F.col("rmse"))).alias("test_rmse"),
         F.max(F.when(F.col("side") == "test", F.col("mape"))).alias("test_mape"))
-    plan = forecast_plan_rows(spark, base_dir).agg(
+    plan = forecast_plan_rows(spark, base_dir, model).agg(
         F.avg("predicted_demand").alias("mean_predicted_demand"), F.avg("target_stock").alias("mean_target_stock"),
         F.avg("current_pallets").alias("mean_current_pallets"),
         F.avg("suggested_pallets").alias("mean_suggested_pallets"),

@@ -190,7 +190,7 @@ LATE_AFTER_DAYS = 5
 def late_parcel_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ship month and shipper: rows, rows that landed 5 or more days after shipping, and the longest delay."""
     rows = dated(parcels(spark, base_dir)).filter(F.col("customer_id").isNotNull())
-    lag = F.unix_micros("loaded_at") - F.unix_micros(F.to_timestamp("ship_day"))
+    lag = F.unix_micros("loaded_at") - F.unix_date("ship_day").cast("long") * F.lit(DAY_MICROS)
     return (rows.withColumn("_lag", lag).groupBy("month", "customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_lag") >= LATE_AFTER_DAYS * DAY_MICROS).alias("late_rows"),

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import round_half_even
-from ..session import ensure_checkpoint_dir
-from ..sources.published import publish_tables, read_published
+from ..sources.published import publish_tables, read_published, shared_folder
 from . import dispatch, inventory, parcels, slotting
 
 NIGHTLY_REPORTS = [
@@ -20,11 +19,6 @@ NIGHTLY_REPORTS = [
 PARCEL_REASONS = ["bad_date", "no_package_id", "no_customer", "bad_size_band", "duplicate"]
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """Where a job publishes if its caller names no folder: below the cluster's shared checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
-
-
 def nightly_report_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish the slotting, stock, shipper and dispatch reports together; one row per table with its row count."""
     return publish_tables(spark, root or shared_folder(spark, "nightly-reports"),

@@ -7,11 +7,12 @@ and idempotent: merging uploads in any batches, or merging a batch twice, gives
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.published import publish_tables, published_tables, read_published, shared_folder
 from .sku_sheets import sku_lines
 
 MASTER_COLUMNS = ["warehouse_id", "sku_id", "upload_id", "as_of_date", "loaded_at", "daily_boxes", "daily_picks",
@@ -43,19 +44,16 @@ def merge_into(master: DataFrame | None, batch_lines: DataFrame) -> DataFrame:
     return merge_lines(rows)
 
 
-def upsert_sku_master(spark: SparkSession, batch_lines: DataFrame, table: str, version: int) -> DataFrame:
-    """Merge cleaned sheet lines into the persistent master at `table`, writing `version` as a new folder."""
-    root = table.replace("file:", "")
-    done = sorted(n for n in os.listdir(root) if n.startswith("version=")) if os.path.isdir(root) else []
-    master = spark.read.parquet(os.path.join(root, done[-1])) if done else None
-    merged = merge_into(master, batch_lines)
-    merged.write.mode("overwrite").parquet(os.path.join(root, f"version={version:08d}"))
-    return with_latest_flag(spark.read.parquet(os.path.join(root, f"version={version:08d}")))
+def upsert_sku_master(spark: SparkSession, batch_lines: DataFrame, root: str) -> DataFrame:
+    """Merge cleaned sheet lines into the master kept at `root`; merging a batch again leaves the same rows."""
+    master = read_published(spark, root, "sku_master") if published_tables(spark, root) else None
+    publish_tables(spark, root, {"sku_master": lambda: merge_into(master, batch_lines)})
+    return with_latest_flag(read_published(spark, root, "sku_master"))
 
 
-def sku_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current SKU master over every uploaded sheet."""
+def sku_master_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every uploaded sheet into the SKU master kept at `root`, and return it.  Without a root, a new master begins."""
     lines = sku_lines(spark, base_dir, keep=("loaded_at",))
-    return with_latest_flag(merge_into(None, lines)).select(
+    return upsert_sku_master(spark, lines, root or shared_folder(spark, f"sku-master-{uuid.uuid4().hex}")).select(
         "warehouse_id", "sku_id", "upload_id", "as_of_date", "daily_boxes", "daily_picks", "stock_boxes",
         "boxes_per_pallet", "distance_m", "in_latest_sheet")

@@ -15,11 +15,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import ensure_checkpoint_dir
+
 TABLES_AT_ONCE = 4
 
 
-class _Folder:
-    """The few file calls a commit needs, by Hadoop's file system, so that shared and object stores work alike."""
+class Folder:
+    """The few file calls that tables in parts need, by Hadoop's file system, so that shared and object stores work alike."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.jvm, self.path = spark._jvm, path.rstrip("/")
@@ -41,8 +43,13 @@ class _Folder:
             raise RuntimeError(f"another run has published {name} in the meantime; run again")
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """Where a job publishes if its caller names no folder: below the cluster's shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
 def commits(spark: SparkSession, root: str) -> list[str]:
-    return [n for n in _Folder(spark, f"{root}/commits").names() if n.endswith(".json") and not n.startswith(".")]
+    return [n for n in Folder(spark, f"{root}/commits").names() if n.endswith(".json") and not n.startswith(".")]
 
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, dict]:
@@ -68,5 +75,5 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, Callable[[]
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         writes = {name: pool.submit(inheritable_thread_target(spark)(write), name, make) for name, make in tables.items()}
         record = {name: w.result() for name, w in writes.items()}
-    _Folder(spark, f"{root}/commits").add(f"{number:012d}.json", json.dumps(record))
+    Folder(spark, f"{root}/commits").add(f"{number:012d}.json", json.dumps(record))
     return spark.createDataFrame([(name, r["rows"]) for name, r in record.items()], "table_name string, row_count long")

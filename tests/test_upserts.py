@@ -2,9 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from depotlens.plans.parcels import customer_month_features_percent
+from depotlens.plans.sku_master import upsert_sku_master
+from depotlens.plans.sku_sheets import sku_lines
 from depotlens.sources.tables import read_table
-from depotlens.streaming.jobs import current_table_path, upsert_customer_months
+from depotlens.streaming.jobs import count_month_batch, current_table_path, month_volume_result, upsert_customer_months
 from table_checks import data_dir
 
 
@@ -20,3 +24,28 @@ def test_replayed_batch_leaves_the_shipper_months_unchanged(spark, tmp_path):
     expected = customer_month_features_percent(spark, folder).select(*got.columns)
     assert os.path.basename(current_table_path(table)) == "version=00000001"
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_sku_master_is_the_same_in_any_batches(spark, tmp_path):
+    lines = sku_lines(spark, data_dir("sf0.001"), keep=("loaded_at",))
+    early = F.pmod(F.hash("upload_id"), F.lit(2)) == 0
+    root = str(tmp_path / "master")
+    for batch in (lines.filter(~early), lines.filter(early), lines.filter(~early)):
+        merged = upsert_sku_master(spark, batch, root)
+    whole = upsert_sku_master(spark, lines, str(tmp_path / "whole"))
+    assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+    assert whole.count() == lines.select("warehouse_id", "sku_id").distinct().count()
+
+
+def test_closed_months_are_written_once_also_after_a_restart(spark, tmp_path):
+    counts, closed = str(tmp_path / "counts"), str(tmp_path / "closed")
+    # Made-up landings: January closes on 8 February; one January parcel lands later, one on time.
+    batches = [[("c", "2024-01-05", "2024-01-06"), ("c", "2024-01-31", "2024-02-07")], [("c", "2024-02-09", "2024-02-10")],
+               [("c", "2024-01-07", "2024-02-20"), ("d", "2024-01-07", "2024-02-20"), ("c", "2024-02-11", "2024-03-20")]]
+    for k in (0, 1, 1, 2, 2):
+        batch = spark.createDataFrame(batches[k], "customer_id string, ship_date string, day string").withColumn("loaded_at", F.to_timestamp("day"))
+        count_month_batch(spark, batch, k, counts, closed)
+    final = {(r["customer_id"], r["month"], r["parcels"]) for r in spark.read.parquet(closed).collect()}
+    assert spark.read.parquet(closed).count() == 2 and final == {("c", "2024-01", 2), ("c", "2024-02", 1)}
+    late = {(r["customer_id"], r["month"]): r["late_rows"] for r in month_volume_result(spark, counts).collect()}
+    assert late == {("c", "2024-01"): 1, ("d", "2024-01"): 1, ("c", "2024-02"): 1}
