@@ -2,10 +2,11 @@
 
 A byte goes when a string of `length` bytes covers it that also starts in a document with a smaller id.  Every such string has
 one anchor, the ANCHOR bytes of smallest hash inside it, and neighbouring strings mostly share theirs.  So texts are cut into
-overlapping fragments, one per anchor, and equal strings meet wherever fragments of one anchor do.  There, strings are sorted with
-the smallest document first, and each is compared with the first one equal to it.  Nothing needs to be compared across anchors.
-An anchor that very many different fragments share is not used: their strings meet one by one, by a hash of all their bytes, so
-that no common phrase gathers its documents in one task."""
+overlapping fragments, one per anchor, and equal strings meet wherever fragments of one anchor do.  There, string starts that may
+repeat are put in suffix order, and the nearest smaller documents before and after each give its longest previous factor, counted
+up to `length`: a string goes if that factor covers it.  Nothing needs to be compared across anchors.  An anchor that very many
+different fragments share is not used: their strings meet one by one, by a hash of all their bytes, so that no common phrase
+gathers its documents in one task."""
 
 from __future__ import annotations
 
@@ -169,19 +170,47 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int, buckets: int, hot: np.n
         block += 1
 
 
+def previous_factors(shared: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each place in suffix order, how many bytes its text shares with that of a smaller owner.
+
+    shared[i] is what places i - 1 and i have in common.  The nearest smaller owner before a place and the nearest one after it are
+    its best matches, for what two places share only shrinks with each place between them."""
+    best = np.zeros(len(owner), shared.dtype)
+    for common, rank in ((shared, owner), (np.append(shared[1:], shared[:1])[::-1], owner[::-1])):
+        common, near = common.copy(), np.arange(len(rank)) - 1
+        common[:1] = 0
+        seek = np.flatnonzero((common > 0) & (rank[near] >= rank))
+        while len(seek):  # step over places that are no smaller, together with all that those stepped over
+            over = near[seek]
+            common[seek], near[seek] = np.minimum(common[seek], common[over]), near[over]
+            seek = seek[(common[seek] > 0) & (rank[near[seek]] >= rank[seek])]
+        best = np.maximum(best, common if rank is owner else common[::-1])
+    return best
+
+
 def earlier_strings(text: np.ndarray, starts: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
-    """For each start, whether the `length` bytes from there also start at one with a smaller owner."""
-    words = -(-length // 8)
-    found = np.zeros((len(starts), words * 8), np.uint8)
-    found[:, :length] = text[starts[:, None] + np.arange(length)]
-    keys = found.view(">u8").astype(np.uint64)
-    order = np.lexsort((owner, *keys.T[::-1]))
-    keys = keys[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (keys[1:] != keys[:-1]).any(axis=1)
-    head = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    """For each start, whether the `length` bytes from there also start at one with a smaller owner.
+
+    Strings whose hash no other owner has can't repeat; only the others are put in suffix order."""
     out = np.zeros(len(starts), bool)
-    out[order] = owner[order] > owner[order[head]]
+    if not len(starts):
+        return out
+    eights = np.ndarray(len(text) - 7, np.uint64, np.ascontiguousarray(text), strides=1)
+    same = np.zeros(len(starts), np.uint64)
+    for k in (*range(0, length - 8, 8), length - 8):
+        same ^= eights[starts + k]
+        same *= MIX
+        same ^= same >> np.uint64(29)
+    order = np.argsort(same)
+    head = np.flatnonzero(np.diff(same[order], prepend=~same[order[:1]]) != 0)
+    mixed = np.minimum.reduceat(owner[order], head) < np.maximum.reduceat(owner[order], head)
+    live = order[np.repeat(mixed, np.diff(np.append(head, len(order))))]
+    found = text[starts[live, None] + np.arange(length)]
+    suffixes = np.argsort(found.view(f"S{length}")[:, 0])
+    found, live = found[suffixes], live[suffixes]
+    differ = np.ones((len(live), length + 1), bool)
+    differ[1:, :length] = found[1:] != found[:-1]
+    out[live] = previous_factors(differ.argmax(axis=1), owner[live]) == length
     return out
 
 

@@ -64,3 +64,11 @@ def test_sentences_score_alike_however_texts_are_dealt(spark):
     assert held == [k for k in one if zlib.crc32(str(k).encode()) % 5 == 1]
     known = {w for k, text in rows if k not in held for w in text.split()}
     assert all(one[k]["n_known"] == 1 + sum(w in known for w in text.split()) for k, text in rows)
+
+
+def test_previous_factors_equal_a_search_over_all_places():
+    rng = np.random.default_rng(0)
+    for n in [0, 1, *rng.integers(2, 12, 300)]:
+        shared, owner = rng.integers(0, 5, n), rng.integers(0, 5, n)
+        best = [max([shared[min(i, j) + 1:max(i, j) + 1].min() for j in range(n) if owner[j] < owner[i]], default=0) for i in range(n)]
+        assert repeat_spans.previous_factors(shared, owner).tolist() == best
