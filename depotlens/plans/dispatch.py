@@ -149,8 +149,8 @@ def dispatch_dominance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return dominance_summary(_plans(spark, base_dir))
 
 
-def normalized_front(front: DataFrame) -> DataFrame:
-    w = Window.partitionBy("scenario_id")
+def normalized_front(front: DataFrame, by: str = "scenario_id") -> DataFrame:
+    w = Window.partitionBy(by)
     out = (front.withColumn("norm_days", min_max_scaled("days", F.min("days").over(w), F.max("days").over(w)))
            .withColumn("norm_cost", min_max_scaled("total_cost", F.min("total_cost").over(w), F.max("total_cost").over(w))))
     return out.withColumn("distance", F.sqrt(F.col("norm_days") ** 2 + F.col("norm_cost") ** 2))
@@ -230,6 +230,25 @@ def dispatch_advice(spark: SparkSession, base_dir: str) -> DataFrame:
     return advice(representatives(_plans(spark, base_dir)))
 
 
+def standing_plans(validated: DataFrame) -> DataFrame:
+    """Per depot, the plans open to all its valid scenarios that no other such plan beats on total cost and longest delivery time.
+
+    `chosen` marks the one nearest the ideal point: the plan to keep in all periods."""
+    counts = validated.filter("valid").groupBy("depot_id").agg(F.count("*").alias("scenarios"))
+    plans = plan_grid(validated).groupBy("depot_id", "vehicles", "extra_trips").agg(
+        F.count("*").alias("_found"), round_half_even(F.max("days"), 6).alias("days"), round_half_even(F.sum("total_cost"), 6).alias("total_cost"))
+    lasting = plans.join(counts, "depot_id").filter("_found = scenarios").withColumn("plan_no", F.struct("vehicles", "extra_trips"))
+    front = normalized_front(mark_front(lasting, "depot_id").filter("on_front"), "depot_id")
+    best = Window.partitionBy("depot_id").orderBy(round_half_even("distance", 9), "days", "plan_no")
+    return front.select("depot_id", "vehicles", "extra_trips", "scenarios", F.col("days").alias("longest_days"), "total_cost", "distance",
+                        (F.row_number().over(best) == 1).alias("chosen"))
+
+
+def depot_standing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One fleet plan per depot to keep in all its periods, among those no other beats on cost and longest delivery time."""
+    return standing_plans(validate(scenarios(spark, base_dir)))
+
+
 def advice_sentence(strategy: Column, plan_id: Column, days: Column, cost: Column) -> Column:
     """A readable sentence for a strategy row, for reports."""
     return F.format_string("%s: plan %s finishes in %.2f days for %s", strategy, plan_id, days,
@@ -351,3 +370,20 @@ SELECT scenario_id, 'cost_led' AS strategy, ch_id AS plan_id, d AS days_saved_pc
 UNION ALL SELECT scenario_id, 'speed_led', fa_id, d, m FROM g
 UNION ALL SELECT scenario_id, 'balanced', co_id, d, m FROM g
 """
+
+DEPOT_STANDING_PLAN_SQL = f"""
+WITH d AS (SELECT DISTINCT scenario_id, depot_id FROM dispatch_scenarios),
+n AS (SELECT depot_id, count(*) AS scenarios FROM ({SCENARIO_VALIDATION_SQL}) JOIN d USING (scenario_id) WHERE valid GROUP BY depot_id),
+p AS (SELECT depot_id, vehicles, extra_trips, any_value(scenarios) AS scenarios, round_even(max(days) * 1e6, 0) / 1e6 AS days,
+             round_even(sum(total_cost) * 1e6, 0) / 1e6 AS cost
+      FROM ({_GRID}) JOIN d USING (scenario_id) JOIN n USING (depot_id) GROUP BY depot_id, vehicles, extra_trips HAVING count(*) = any_value(scenarios)),
+f AS (SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.depot_id = p.depot_id AND q.days <= p.days AND q.cost <= p.cost
+                                        AND (q.days < p.days OR q.cost < p.cost))),
+b AS (SELECT depot_id, min(days) AS d0, max(days) AS d1, min(cost) AS c0, max(cost) AS c1 FROM f GROUP BY depot_id),
+s AS (SELECT f.*, sqrt(power(CASE WHEN d1 - d0 <= 1e-8 + 1e-5 * abs(d0) THEN 0 ELSE (days - d0) / (d1 - d0) END, 2)
+                     + power(CASE WHEN c1 - c0 <= 1e-8 + 1e-5 * abs(c0) THEN 0 ELSE (cost - c0) / (c1 - c0) END, 2)) AS distance
+      FROM f JOIN b USING (depot_id))
+SELECT depot_id, vehicles, extra_trips, scenarios, days AS longest_days, cost AS total_cost, distance,
+  row_number() OVER (PARTITION BY depot_id ORDER BY round(distance, 9), days, vehicles, extra_trips) = 1 AS chosen
+FROM s
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import ceil_div, round_half_even, safe_div
-from ..operators.ordering import equal_width_histogram, rank_within, top_k
+from ..operators.ordering import equal_width_histogram, rank_within, running_total, top_k
 from ..operators.relational import grouped_counts_with_pct
 from .sku_sheets import CLEAN_SKU_LINES_SQL, sku_lines, with_inventory_defaults
 
@@ -161,6 +161,34 @@ def forward_move_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     return move_priority(placed_skus(spark, base_dir))
 
 
+# Pallet positions per stretch of an upload's line in which released and needed positions are matched.
+STRETCH_POSITIONS = 32
+
+
+def transfer_positions(placed: DataFrame) -> DataFrame:
+    """Pass released pallet positions on: the nearest to the busiest SKU in need, until either line of positions ends.
+
+    Each SKU holds a run of places in its line.  Lines are cut into stretches of STRETCH_POSITIONS places, and runs meet stretch by
+    stretch, so a large upload is spread over many tasks and no task pairs more than a stretch holds."""
+    def line(side: DataFrame, order: list, sku: str) -> DataFrame:
+        runs = running_total(side, ["upload_id"], order, "_n", "_end").withColumn("_start", F.col("_end") - F.col("_n"))
+        stretches = F.sequence(F.floor(F.col("_start") / STRETCH_POSITIONS), F.floor((F.col("_end") - 1) / STRETCH_POSITIONS))
+        return (runs.withColumn("_stretch", F.explode(stretches))
+                .select("upload_id", "_stretch", F.col("sku_id").alias(sku), F.greatest("_start", F.col("_stretch") * STRETCH_POSITIONS).alias(f"{sku}_start"),
+                        F.least("_end", (F.col("_stretch") + 1) * STRETCH_POSITIONS).alias(f"{sku}_end"), F.col("dist").alias(f"{sku}_distance")))
+
+    released = line(placed.filter("delta < 0").withColumn("_n", -F.col("delta")), [F.col("dist").asc(), F.col("sku_id").asc()], "from_sku")
+    needed = line(placed.filter("delta > 0").withColumn("_n", F.col("delta")), [F.col("picks").desc(), F.col("sku_id").asc()], "to_sku")
+    shared = F.least("from_sku_end", "to_sku_end") - F.greatest("from_sku_start", "to_sku_start")
+    return (released.join(needed, ["upload_id", "_stretch"]).withColumn("_shared", shared).filter("_shared > 0")
+            .groupBy("upload_id", "from_sku", "to_sku").agg(F.sum("_shared").alias("positions"), F.first("from_sku_distance").alias("distance_m")))
+
+
+def pallet_position_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which overstocked SKU hands how many pallet positions to which SKU that needs more, per sheet."""
+    return transfer_positions(placed_skus(spark, base_dir))
+
+
 def largest_pallet_increases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten palletized SKUs per sheet that need the most additional pallets."""
     ranked = top_k(placed_skus(spark, base_dir), ["upload_id"], [F.col("delta").desc(), F.col("sku_id").asc()], 10)
@@ -379,3 +407,13 @@ m AS (SELECT strategy, arg_min(prior_cluster, (-k, prior_cluster)) AS usual_clus
 SELECT strategy, count(*) AS rows, any_value(m.usual_cluster) AS usual_cluster
 FROM t LEFT JOIN m USING (strategy) GROUP BY strategy
 """
+
+PALLET_POSITION_TRANSFERS_SQL = f"""
+WITH p AS ({_PLACEMENT_SQL}),
+r AS (SELECT upload_id, sku_id AS from_sku, dist, sum(-delta) OVER w AS stop, sum(-delta) OVER w + delta AS start FROM p WHERE delta < 0
+      WINDOW w AS (PARTITION BY upload_id ORDER BY dist, sku_id ROWS UNBOUNDED PRECEDING)),
+n AS (SELECT upload_id, sku_id AS to_sku, sum(delta) OVER w AS stop, sum(delta) OVER w - delta AS start FROM p WHERE delta > 0
+      WINDOW w AS (PARTITION BY upload_id ORDER BY picks DESC, sku_id ROWS UNBOUNDED PRECEDING))
+SELECT upload_id, from_sku, to_sku, CAST(least(r.stop, n.stop) - greatest(r.start, n.start) AS BIGINT) AS positions, dist AS distance_m
+FROM r JOIN n USING (upload_id) WHERE least(r.stop, n.stop) > greatest(r.start, n.start)
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import round_half_even, safe_div
-from ..operators.ordering import exact_percentiles, running_total, top_k
+from ..operators.ordering import exact_percentiles, rank_within, running_total, top_k
+from ..session import ensure_checkpoint_dir
 from .sku_sheets import CLEAN_SKU_LINES_SQL, sku_lines, with_slotting_defaults
 
 # Cumulative pick-share limits of classes A and B; the rest is C.
@@ -139,6 +140,8 @@ def percentile_reslot_detail(cleaned: DataFrame) -> DataFrame:
     scored = (skus.join(stats, "upload_id")
               .withColumn("activity", z("boxes", "_mb", "_sb") + z("picks", "_mp", "_sp"))
               .drop("_mb", "_sb", "_mp", "_sp"))
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    scored = scored.checkpoint()  # summed anew, an activity could differ in its last digit and miss its own percentile
     cuts = exact_percentiles(scored, ["upload_id"], "activity", TIER_CUTS, "sku_id")
     targets = exact_percentiles(scored, ["upload_id"], "dist",
                                 {f"t{t}": p for t, p in TIER_TARGET_PERCENTILES.items()}, "sku_id")
@@ -154,12 +157,12 @@ def percentile_reslot_detail(cleaned: DataFrame) -> DataFrame:
             .withColumn("pct_saved", F.when(F.col("cost_before") == 0, F.lit(0.0)).otherwise(
                 round_half_even(F.lit(100.0) * F.col("saved") / F.col("cost_before"), 2)))
             .select("upload_id", "sku_id", "activity", F.col("tier").cast("int").alias("tier"),
-                    F.col("dist").alias("distance_m"), "target_m", "cost_before", "cost_after", "saved", "pct_saved"))
+                    F.col("dist").alias("distance_m"), "target_m", "cost_before", "cost_after", "saved", "pct_saved", "boxes", "picks"))
 
 
 def percentile_reslot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-slot by activity tier: busier tiers move to fixed distance percentiles of their sheet, never farther."""
-    return percentile_reslot_detail(sku_lines(spark, base_dir))
+    return percentile_reslot_detail(sku_lines(spark, base_dir)).drop("boxes", "picks")
 
 
 # The short and the long list of the re-slotting move report.
@@ -196,6 +199,45 @@ def reslot_benefits(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("saved_per_year", F.col("saved_per_day") * WORKDAYS_PER_YEAR))
 
 
+def reslot_tier_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sheet and activity tier: mean boxes, picks and distance, the saving per day, the tier's place by each, and its SKUs.
+
+    Place 1 by picks is the busiest tier, by distance the farthest, and by saving the one to re-slot first."""
+    tiers = percentile_reslot_detail(sku_lines(spark, base_dir)).groupBy("upload_id", "tier").agg(
+        F.avg("boxes").alias("mean_boxes"), F.avg("picks").alias("mean_picks"), F.avg("distance_m").alias("mean_distance_m"),
+        F.sum("saved").alias("saved_per_day"), F.sort_array(F.collect_list("sku_id")).alias("sku_ids"))
+    place = lambda c: F.row_number().over(Window.partitionBy("upload_id").orderBy(round_half_even(c, 6).desc(), "tier"))
+    return tiers.select("upload_id", "tier", "mean_boxes", "mean_picks", "mean_distance_m", "saved_per_day",
+                        place("mean_boxes").alias("boxes_rank"), place("mean_picks").alias("picks_rank"),
+                        place("mean_distance_m").alias("distance_rank"), place("saved_per_day").alias("saving_rank"), "sku_ids")
+
+
+def swap_slots(cleaned: DataFrame) -> DataFrame:
+    """Share out each sheet's slots anew: the busiest SKU takes the nearest slot, the next one the next nearest.
+
+    A SKU whose slot stays as far away keeps it.  The others take over the slots that SKUs leave at their new distance."""
+    skus = with_slotting_defaults(cleaned).select("upload_id", "sku_id", F.col("picks").alias("daily_picks"), F.col("dist").alias("distance_m"))
+    busiest = rank_within(skus, ["upload_id"], [F.col("daily_picks").desc(), F.col("distance_m").asc(), F.col("sku_id").asc()], "_place")
+    nearest = rank_within(skus.select("upload_id", "sku_id", F.col("distance_m").alias("new_distance_m")), ["upload_id"],
+                          [F.col("new_distance_m").asc(), F.col("sku_id").asc()], "_place").drop("sku_id")
+    placed = busiest.join(nearest, ["upload_id", "_place"]).withColumn("move", F.col("new_distance_m") != F.col("distance_m"))
+    movers = placed.filter("move")
+    takers = rank_within(movers.select("upload_id", "new_distance_m", "sku_id"), ["upload_id", "new_distance_m"], ["sku_id"], "_turn")
+    leavers = rank_within(movers.select("upload_id", F.col("distance_m").alias("new_distance_m"), F.col("sku_id").alias("_left_by")),
+                          ["upload_id", "new_distance_m"], ["_left_by"], "_turn")
+    taken = takers.join(leavers, ["upload_id", "new_distance_m", "_turn"]).select("upload_id", "sku_id", "_left_by")
+    return (placed.join(taken, ["upload_id", "sku_id"], "left")
+            .withColumn("cost_before", F.col("daily_picks") * F.col("distance_m"))
+            .withColumn("cost_after", F.col("daily_picks") * F.col("new_distance_m"))
+            .select("upload_id", "sku_id", "daily_picks", "distance_m", F.coalesce("_left_by", "sku_id").alias("slot_of"), "new_distance_m",
+                    "move", "cost_before", "cost_after", (F.col("cost_before") - F.col("cost_after")).alias("saved")))
+
+
+def slot_swap_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-slot each sheet within the slots it really has: which slot every SKU takes over, and what that saves or costs."""
+    return swap_slots(sku_lines(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect) over a view named sku_sheets, used by the tests.
 ABC_SLOTTING_SQL = f"""
 WITH s AS (
@@ -284,3 +326,32 @@ SELECT upload_id, tier, count(*) AS sku_count, count(*) FILTER (WHERE target_m <
   22 * sum(saved) AS saved_per_month, 264 * sum(saved) AS saved_per_year
 FROM ({PERCENTILE_RESLOT_SQL}) GROUP BY upload_id, tier
 """
+
+RESLOT_TIER_RANKING_SQL = f"""
+WITH t AS (
+  SELECT p.upload_id, tier, avg(coalesce(daily_boxes, 0)) AS mean_boxes, avg(coalesce(daily_picks, 0)) AS mean_picks,
+         avg(p.distance_m) AS mean_distance_m, sum(saved) AS saved_per_day, list(p.sku_id ORDER BY p.sku_id) AS sku_ids
+  FROM ({PERCENTILE_RESLOT_SQL}) p JOIN ({CLEAN_SKU_LINES_SQL}) c USING (upload_id, sku_id) GROUP BY p.upload_id, tier)
+SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY round(mean_boxes, 6) DESC, tier) AS boxes_rank,
+  row_number() OVER (PARTITION BY upload_id ORDER BY round(mean_picks, 6) DESC, tier) AS picks_rank,
+  row_number() OVER (PARTITION BY upload_id ORDER BY round(mean_distance_m, 6) DESC, tier) AS distance_rank,
+  row_number() OVER (PARTITION BY upload_id ORDER BY round(saved_per_day, 6) DESC, tier) AS saving_rank
+FROM t
+"""
+
+SLOT_SWAP_PLAN_SQL = f"""
+WITH s AS (SELECT upload_id, sku_id, coalesce(daily_picks, 0) AS daily_picks, coalesce(distance_m, 50) AS distance_m
+           FROM ({CLEAN_SKU_LINES_SQL})),
+b AS (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY daily_picks DESC, distance_m, sku_id) AS place FROM s),
+n AS (SELECT upload_id, distance_m AS new_distance_m,
+             row_number() OVER (PARTITION BY upload_id ORDER BY distance_m, sku_id) AS place FROM s),
+p AS (SELECT *, new_distance_m <> distance_m AS move FROM b JOIN n USING (upload_id, place)),
+t AS (SELECT *, row_number() OVER (PARTITION BY upload_id, new_distance_m ORDER BY sku_id) AS turn FROM p WHERE move),
+l AS (SELECT upload_id, distance_m AS new_distance_m, sku_id AS left_by,
+             row_number() OVER (PARTITION BY upload_id, distance_m ORDER BY sku_id) AS turn FROM p WHERE move)
+SELECT upload_id, sku_id, daily_picks, distance_m, left_by AS slot_of, new_distance_m, move, daily_picks * distance_m AS cost_before,
+  daily_picks * new_distance_m AS cost_after, daily_picks * distance_m - daily_picks * new_distance_m AS saved
+FROM t JOIN l USING (upload_id, new_distance_m, turn)
+UNION ALL SELECT upload_id, sku_id, daily_picks, distance_m, sku_id, new_distance_m, move, daily_picks * distance_m,
+  daily_picks * new_distance_m, 0 FROM p WHERE NOT move
+"""

@@ -10,6 +10,8 @@ CASES = [
     ("sku_sheets", "sku_sheet_cleaning"),
     ("slotting", "abc_slotting"), ("slotting", "abc_class_summary"), ("slotting", "reslot_savings_totals"),
     ("slotting", "warehouse_savings_trend"), ("slotting", "percentile_reslot"), ("slotting", "reslot_benefits"),
+    ("slotting", "reslot_tier_ranking"), ("slotting", "slot_swap_plan"), ("inventory", "pallet_position_transfers"),
+    ("dispatch", "depot_standing_plan"), ("work_lists", "warehouse_work_list"), ("work_lists", "abc_class_history"),
     ("inventory", "stock_policy"), ("inventory", "inventory_indicators"), ("inventory", "pallet_placement"),
     ("inventory", "pallet_change_bands"), ("inventory", "forward_move_priority"),
     ("inventory", "largest_pallet_increases"), ("inventory", "cover_days_histogram"),
