@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ordering import exact_percentiles
+from ..operators.medians import column_medians
 
 MISSING = "missing"
 
@@ -73,11 +73,7 @@ def fit_feature_spec(train: DataFrame, numeric: list[str], categorical: list[str
     """Fit fill values and sorted category vocabularies on training rows."""
     spec = FeatureSpec(list(numeric), list(categorical), drop_first=drop_first, null_category=null_category)
     if numeric and impute:
-        entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in numeric]
-        long = (train.select(F.explode(F.array(*entries)).alias("e")).select("e.feature", "e.value")
-                .withColumn("_id", F.monotonically_increasing_id()))
-        med = exact_percentiles(long, ["feature"], "value", {"median": 0.5}, "_id").collect()
-        spec.medians = {r["feature"]: r["median"] for r in med}
+        spec.medians = column_medians(train, numeric)
     if categorical:
         entries = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in categorical]
         long = train.select(F.explode(F.array(*entries)).alias("e")).select("e.feature", "e.value")

@@ -19,7 +19,7 @@ from ..ml.metrics import regression_metrics
 from ..operators.ordering import rank_within
 from ..operators.relational import grouped_counts_with_pct
 from ..sources.published import publish_tables, read_published, shared_folder
-from .inventory import change_bands, move_priority, with_pallet_placement, with_stock_policy
+from .inventory import change_bands, formula_demand, move_priority, with_pallet_placement, with_stock_policy
 from .sku_sheets import sku_lines, with_inventory_defaults
 
 SPLIT_SEED = 42
@@ -127,6 +127,30 @@ def demand_forecast_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_plan_rows(spark, base_dir).select(*PLAN_COLUMNS)
 
 
+def backtest(lines: DataFrame, model: DemandModel) -> DataFrame:
+    """Per demand method and replenishment interval: would the stock targets of held-out lines have lasted?
+
+    `lines` are cleaned SKU lines with next_demand, the demand observed afterwards.  A target is short if it is below that demand
+    over the replenishment and safety days."""
+    held_out = lambda rows: rows.filter((F.col("pallet_flag") == 1) & F.col(LABEL).isNotNull() & (holdout_side() == "test"))
+    estimated = round_half_even(F.greatest(F.lit(0.0), F.col("_raw")), 0)
+    judged = {"formula": with_stock_policy(held_out(with_inventory_defaults(lines)), formula_demand()),
+              "model": with_stock_policy(model.predict(held_out(demand_inputs(lines)), "_raw"), estimated)}
+    needed = F.col(LABEL) / 30.0 * (F.col("repl_days") + F.col("safety_days"))
+    formula, by_model = (rows.select(F.lit(method).alias("method"), "repl_days", "demand", LABEL, (needed - F.col("target_stock")).alias("_lack"))
+                         for method, rows in judged.items())
+    total = lambda test, boxes: F.coalesce(F.sum(F.when(test, boxes)), F.lit(0.0))
+    return formula.unionByName(by_model).groupBy("method", "repl_days").agg(
+        F.count("*").alias("lines"), F.avg("demand").alias("mean_estimate"), F.avg(LABEL).alias("mean_actual"),
+        F.avg(F.abs(F.col("demand") - F.col(LABEL))).alias("mae"), F.count_if(F.col("_lack") > 0).alias("short_lines"),
+        total(F.col("_lack") > 0, F.col("_lack")).alias("short_boxes"), total(F.col("_lack") <= 0, -F.col("_lack")).alias("spare_boxes"))
+
+
+def stock_policy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock targets from formula demand and from model demand, checked against the demand observed on held-out lines."""
+    return backtest(sku_lines(spark, base_dir, keep=(LABEL,)), fit_demand_model(labelled(spark, base_dir)))
+
+
 def demand_zone_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Palletized SKUs per recommended pallet zone in each sheet under model demand."""
     return grouped_counts_with_pct(forecast_plan_rows(spark, base_dir), ["upload_id"], "zone").select(

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import min_max_scaled, round_half_even
-from ..operators.ordering import exact_percentiles, rank_within
+from ..operators.medians import column_medians
+from ..operators.ordering import rank_within
 from ..operators.relational import domain_table
 from ..sources.tables import read_table
 
@@ -75,9 +76,7 @@ def fill_values(df: DataFrame) -> DataFrame:
     """Median of each numeric input (mean of the two middle values for an even count) and the most frequent
     value of each categorical input (ties to the smallest); null when an input has no value."""
     spark = df.sparkSession
-    nums = _long_numeric(df).withColumn("_id", F.monotonically_increasing_id())
-    medians = exact_percentiles(nums, ["feature"], "value", {"median": 0.5}, "_id").select(
-        "feature", F.col("median").alias("number_value"))
+    medians = spark.createDataFrame(list(column_medians(df, NUMERIC_INPUTS).items()), "feature string, number_value double")
     counts = (_long_categorical(df).filter(F.col("value").isNotNull())
               .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n")))
     modes = counts.groupBy("feature").agg(
