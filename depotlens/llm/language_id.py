@@ -16,6 +16,7 @@ from depotlens.llm.arrow_text import id_and_text, slices_by_bytes, tidied, utf8
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 SNIPPET = 512
+SHARES = 64  # parts of a language that choose their first snippets side by side
 GROUP_BYTES = 1 << 20
 GROUP_WINDOWS = 1024
 
@@ -26,12 +27,16 @@ def id_remainder(id_col: str, divisor: int) -> Column:
 
 
 def training_snippets(docs: DataFrame, learn: Column, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """Up to `per_language` snippets of each language: the documents with the smallest id hash, cut at a hashed place."""
+    """Up to `per_language` snippets of each language: the documents with the smallest id hash, cut at a hashed place.
+
+    Each share of a language first chooses as many by itself, so that the last choice is among a bounded number of rows."""
     mark = F.xxhash64(id_col)
     place = F.pmod(mark, F.greatest(F.lit(1), F.length(text_col) - SNIPPET + 1)).cast("int") + 1
+    share = Window.partitionBy("lang", F.pmod("mark", F.lit(SHARES))).orderBy("mark", "snippet")
     first = Window.partitionBy("lang").orderBy("mark", "snippet")
     return (docs.filter(learn & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
             .select(F.col(lang_col).alias("lang"), mark.alias("mark"), F.substring(F.col(text_col), place, F.lit(SNIPPET)).alias("snippet"))
+            .withColumn("rank", F.row_number().over(share)).filter(F.col("rank") <= per_language)
             .withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= per_language).select("lang", "snippet"))
 
 

@@ -1,4 +1,4 @@
-"""Signature rules for licence notices, in order of priority.
+"""Signature rules for licence notices, in order of priority: of rules that match the very same words, the first one counts.
 
 A rule is a label, a keyword without which it cannot match, and a pattern.  Patterns read a text as its words with one space
 between them, so that `CC BY-SA 4.0` is `cc by sa 4 0`.  Families of licences that differ only in version and terms are
@@ -17,8 +17,7 @@ class Rule(NamedTuple):
     confidence: float
 
 
-# Sentences that only the licence itself contains, or a reference that names it beyond doubt.  A text that begins like another
-# one and goes on differently comes first.
+# Sentences that only the licence itself contains, or a reference that names it beyond doubt.
 TEXTS = [
     ("mit-0", "permission", "permission is hereby granted free of charge .{0,200}without restriction .{0,200}to do so the software is provided"),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),

@@ -30,25 +30,49 @@ def _places(words: Column, n_words: Column, phrase: str, label: str) -> Column:
         (n_words - _spaces(F.element_at(parts, -1)) + 1 - len(phrase.split())).cast("long").alias("last")))
 
 
+def _running_totals(numbers: Column) -> Column:
+    """numbers[0], numbers[0] + numbers[1], ...  In blocks, because every step copies the list that it makes longer."""
+    width = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+
+    def totals(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(numbers), width), lambda at: F.slice(numbers, at, width))
+    return _let(blocks, lambda parts: _let(
+        totals(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, n: total + n)), F.lit(0)),
+        lambda before: F.flatten(F.transform(parts, lambda part, k: F.slice(totals(part, F.get(before, k)), F.lit(2), F.size(part))))))
+
+
+def _matches(words: Column, rule: Column) -> Column:
+    """Start and end of every place where a rule matches, in the order in which `_detections` sorts them."""
+    parts = F.split(F.regexp_replace(words, rule["pattern"], F.lit("|$0|")), F.lit("[|]"), -1)  # every second part is a match
+    return _let(_running_totals(F.transform(parts, F.length)), lambda ends: F.filter(F.transform(ends, lambda end, k: F.struct(
+        F.get(ends, k - 1).alias("start"), (-end).alias("minus_end"), rule["place"].alias("place"), rule["label"].alias("label"),
+        rule["confidence"].alias("confidence"))), lambda _, k: k % 2 == 1))
+
+
 def _detections(words: Column, lowered: Column, ordered: list[Rule]) -> Column:
     """Labels and highest confidence of the rules that hold.
 
-    Only rules whose keyword occurs are tried, in order.  What a rule matches is taken out of the text, so that a later
-    rule finds nothing in that interval: of overlapping detections, the one of higher priority stays."""
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
+    Only rules whose keyword occurs are tried.  A match that lies within another one is dropped; where two rules match the very same
+    words, the earlier rule stays.  Matches that overlap only in part both stay.  Sorted by start and then by length, a match lies
+    within another one exactly if an earlier match reaches as far."""
+    table = F.array(*[F.struct(F.lit(k).alias("place"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
                                F.lit(f"(?i)(?<= )(?:{r.pattern.strip()})(?= )").alias("pattern"),
-                               F.lit(r.confidence).alias("confidence")) for r in ordered])
+                               F.lit(r.confidence).alias("confidence")) for k, r in enumerate(ordered)])
     keywords = F.array(*[F.lit(k) for k in sorted({r.keyword for r in ordered})])
-    start = F.struct(words.alias("left"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+    start = F.struct(F.lit(0).alias("reach"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+
+    def keep(state: Column, match: Column) -> Column:
+        return F.when(-match["minus_end"] > state["reach"], F.struct(
+            (-match["minus_end"]).alias("reach"), F.array_union(state["labels"], F.array(match["label"])).alias("labels"),
+            F.greatest(state["score"], match["confidence"]).alias("score"))).otherwise(state)
 
-    def apply(state: Column, rule: Column) -> Column:
-        return F.when(F.rlike(state["left"], rule["pattern"]), F.struct(
-            F.regexp_replace(state["left"], rule["pattern"], F.lit("|")).alias("left"),
-            F.array_union(state["labels"], F.array(rule["label"])).alias("labels"),
-            F.greatest(state["score"], rule["confidence"]).alias("score"))).otherwise(state)
+    def holding(present: Column) -> Column:
+        return F.filter(table, lambda r: F.array_contains(present, r["keyword"]) & F.rlike(words, r["pattern"]))
 
     return _let(F.filter(keywords, lambda k: F.contains(lowered, k)), lambda present: F.aggregate(
-        F.filter(table, lambda r: F.array_contains(present, r["keyword"])), start, apply,
+        F.array_sort(F.flatten(F.transform(holding(present), lambda r: _matches(words, r)))), start, keep,
         lambda s: F.struct(s["labels"].alias("labels"), s["score"].alias("score"))))
 
 

@@ -218,6 +218,15 @@ def test_license_notices(spark):
     assert "cc-by-sa-4.0" in got[0]["labels"] and "gpl-3.0-or-later" in got[1]["labels"] and got[2]["labels"] == "" and got[3]["n_words"] == 0
 
 
+def test_matches_within_others_are_dropped(spark):
+    rule = license_rules.Rule
+    ordered = [rule("short", "b", "b c", 0.9), rule("long", "a", "a b c d", 0.4), rule("same", "b", "b c", 0.8), rule("partly", "d", "d e", 0.3)]
+    texts = ["a b c d", "a b c d. B c", "b c", "a b c d e", "b " * 3000 + "c", "d e " * 3000 + "a b c d"]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ordered=ordered))
+    assert [got[k]["labels"] for k in range(6)] == ["long", "long,short", "short", "long,partly", "short", "long,partly"]
+    assert [got[k]["score"] for k in range(3)] == [0.4, 0.9, 0.9]
+
+
 def shortest_text(pattern):
     """The shortest text that a rule's pattern describes, with the last of its alternatives."""
     def spell(parts):
