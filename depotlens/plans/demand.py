@@ -115,7 +115,9 @@ def forecast_plan_rows(spark: SparkSession, base_dir: str, model: DemandModel |
     lines = demand_inputs(sku_lines(spark, base_dir))
     scored = model.predict(lines, "_raw")
     demand = round_half_even(F.greatest(F.lit(0.0), F.col("_raw")), 0)
-    return with_pallet_placement(with_stock_policy(scored, demand).withColumnRenamed("demand", "predicted_demand"))
+    # Stored, because a filter on the advice would otherwise repeat the prediction's long formula wherever the rules use it.
+    stocked = with_stock_policy(scored, demand).withColumnRenamed("demand", "predicted_demand").checkpoint()
+    return with_pallet_placement(stocked)
 
 
 PLAN_COLUMNS = ["upload_id", "sku_id", "predicted_demand", "daily_demand", "target_stock", "current_pallets",
