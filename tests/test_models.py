@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotlens.ml.isolation_forest import isolation_scores
-from depotlens.ml.kernel_svm import fit_kernel_svm
+from depotlens.ml.kernel_svm import classes_at_once, fit_kernel_svm
 from depotlens.ml.kmeans import kmeans_groups
 from depotlens.ml.pca import pca2_by_group
 from depotlens.ml.silhouette import silhouette_by_group
@@ -146,3 +146,9 @@ def test_customer_segment_pca_matches_numpy(spark, scale):
     assert abs(got["explained1"].iloc[0] - lead) < 1e-6
     assert got["pc1"].var() >= got["pc2"].var() - 1e-9
     assert abs(got["pc1"].mean()) < 1e-6
+
+
+def test_copies_of_the_feature_map_are_limited_on_large_tables():
+    assert classes_at_once(6, 10_000) == 6
+    assert classes_at_once(6, 150_000) == 2
+    assert classes_at_once(6, 2_000_000) == 1
