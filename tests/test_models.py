@@ -1,14 +1,17 @@
 """Laws of the model-based operators on planted data built here."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from depotlens.ml.isolation_forest import isolation_scores
+from depotlens.ml.isolation_forest import grow_trees, isolation_scores
 from depotlens.ml.kernel_svm import classes_at_once, fit_kernel_svm
 from depotlens.ml.kmeans import kmeans_groups
 from depotlens.ml.pca import pca2_by_group
 from depotlens.ml.silhouette import silhouette_by_group
+from depotlens.session import spread
 
 
 def _blobs(seed=3, per=40):
@@ -86,6 +89,30 @@ def test_isolation_forest_flags_planted_outliers(spark):
     assert 6 <= len(flagged) <= 13
 
 
+def test_isolation_forest_flags_planted_outliers_of_a_group_scored_in_blocks(spark):
+    rng = np.random.default_rng(5)
+    rows = [("g", f"n{i}", [float(v) for v in rng.normal(size=3)], ["a"]) for i in range(600)]
+    rows += [("g", f"o{i}", [float(v) for v in rng.normal(size=3) + 9], ["a"]) for i in range(6)]
+    df = spark.createDataFrame(rows, "g string, id string, num array<double>, cat array<string>")
+    scores = isolation_scores(df, ["g"], "id", "num", "cat", n_trees=100, contamination=0.03, block_size=200).collect()
+    assert len(scores) == 606
+    assert {f"o{i}" for i in range(6)} <= {r["id"] for r in scores if r["score"] < 0}
+
+
+def test_isolation_trees_split_every_node_that_has_different_rows():
+    x = np.array([[0.0, 5.0], [1.0, 5.0], [2.0, 5.0], [2.0, 5.0]])
+    trees = grow_trees(x, np.tile(np.arange(4), (50, 1)), np.random.default_rng(1))
+    inner = trees.left != np.arange(len(trees.left))
+    assert inner[:50].all() and (trees.column[inner] == 0).all()  # the second column never differs
+    assert ((trees.threshold[inner] > 0) & (trees.threshold[inner] <= 2)).all()
+
+
+def test_small_groups_do_not_share_one_task(spark):
+    df = spark.range(400).withColumn("g", F.col("id") % 40)
+    place = lambda rows: pd.DataFrame({"task": [TaskContext.get().partitionId()]})
+    assert spread(df, "g").groupBy("g").applyInPandas(place, "task int").distinct().count() > 8
+
+
 def test_kernel_classifier_separates_rings(spark):
     rng = np.random.default_rng(2)
     rows = []
