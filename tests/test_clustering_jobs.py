@@ -71,3 +71,15 @@ def test_several_labelings_share_one_pass(spark):
             scores.append((b - a) / max(a, b) if mine.sum() > 1 else 0)
         assert got[j] == pytest.approx(np.mean(scores), abs=1e-7)
     assert got[2] is None
+
+
+def test_all_starts_of_a_large_group_move_on_together(spark):
+    """Jobs must not add up over the starts and the numbers of clusters tried."""
+    rng = np.random.default_rng(4)
+    points = spark.createDataFrame([(1, str(i), rng.normal(size=2).tolist()) for i in range(300)], "g int, id string, x array<double>")
+    spark.sparkContext.setJobGroup("many starts", "k-means")
+    labels, _, _ = kmeans_groups(points, ["g"], "id", "x", [2, 3, 4], restarts=10, task_rows=100)
+    found = len(spark.sparkContext.statusTracker().getJobIdsForGroup("many starts"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert labels.count() == 900
+    assert found < 150
