@@ -7,6 +7,8 @@ The shipper-month table feeds shipper segmentation.  It has two forms: a percent
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,14 +84,10 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parcel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, nulls and distinct non-null values of every parcels column."""
     df = parcels(spark, base_dir)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.count_distinct(F.col(c)).alias(f"d_{c}")]
-    wide = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("null_count"),
-                        F.col(f"d_{c}").alias("distinct_count")) for c in df.columns]
-    return (wide.select(F.col("_rows").alias("row_count"), F.explode(F.array(*entries)).alias("e"))
-            .select("e.column_name", "row_count", "e.null_count", "e.distinct_count"))
+    # One column at a time: a task then holds the distinct values of that column only.
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count("*").alias("row_count"), F.count_if(F.col(c).isNull()).alias("null_count"), F.count_distinct(c).alias("distinct_count"))
+        .select(F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count") for c in df.columns])
 
 
 def parcel_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:

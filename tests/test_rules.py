@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotlens.functions.exprs import exact_mean_rounded
-from depotlens.plans import dispatch, inventory, packages, pricing, slotting
+from depotlens.plans import dispatch, inventory, packages, parcels, pricing, slotting
 from depotlens.plans.sku_sheets import clean_sku_lines
 
 SHEET_SCHEMA = ("upload_id string, warehouse_id string, as_of_date date, loaded_at timestamp, sku_id string, "
@@ -127,3 +127,9 @@ def test_mean_is_rounded_once(spark):
     rows = [(0.25,)] * 3999 + [(0.55,), (0.55,)]  # 4,001 rows that sum to 1,000.85
     df = spark.createDataFrame(rows, "w double")
     assert df.agg(exact_mean_rounded(F.col("w"), 4)).first()[0] == 0.2501
+
+
+def test_parcel_profile_keeps_one_column_at_a_time(spark, small_dir, capsys):
+    """A plan that repeats every row for each column holds all distinct values of a wide table in one task."""
+    parcels.parcel_profile(spark, small_dir).explain()
+    assert "Expand" not in capsys.readouterr().out
