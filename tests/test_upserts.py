@@ -8,7 +8,7 @@ from depotlens.plans.parcels import customer_month_features_percent
 from depotlens.plans.sku_master import upsert_sku_master
 from depotlens.plans.sku_sheets import sku_lines
 from depotlens.sources.tables import read_table
-from depotlens.streaming.jobs import count_month_batch, current_table_path, month_volume_result, upsert_customer_months
+from depotlens.streaming.jobs import count_month_batch, current_table_path, month_volume_result, slot_upload_stream, upsert_customer_months
 from table_checks import data_dir
 
 
@@ -49,3 +49,18 @@ def test_closed_months_are_written_once_also_after_a_restart(spark, tmp_path):
     assert spark.read.parquet(closed).count() == 2 and final == {("c", "2024-01", 2), ("c", "2024-02", 1)}
     late = {(r["customer_id"], r["month"]): r["late_rows"] for r in month_volume_result(spark, counts).collect()}
     assert late == {("c", "2024-01"): 1, ("d", "2024-01"): 1, ("c", "2024-02"): 1}
+
+
+def test_landed_parcels_are_kept_by_ship_month(spark, tmp_path):
+    """A batch then reads only the months that it touches again, not every parcel landed so far."""
+    upsert_customer_months(spark, read_table(spark, data_dir("sf0.001"), "parcels"), 0, str(tmp_path / "landed"), str(tmp_path / "table"))
+    assert any(name.startswith("ship_month=") for name in os.listdir(tmp_path / "landed" / "batch_id=0"))
+
+
+def test_uploads_that_wait_together_are_slotted_in_one_batch(spark, tmp_path):
+    sheets = read_table(spark, data_dir("sf0.001"), "sku_sheets")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "slots")
+    for number, upload in enumerate(sheets.select("upload_id").distinct().limit(3).collect()):
+        sheets.filter(F.col("upload_id") == upload[0]).coalesce(1).write.parquet(f"{landing}/{number}")
+    slot_upload_stream(spark, landing, sheets.schema, out, str(tmp_path / "progress"))
+    assert [name for name in os.listdir(out) if name.startswith("batch_id=")] == ["batch_id=0"]
