@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from depotlens.ml import kernel_svm
 from depotlens.ml.isolation_forest import grow_trees, isolation_scores
 from depotlens.ml.kernel_svm import classes_at_once, fit_kernel_svm
 from depotlens.ml.kmeans import kmeans_groups
@@ -179,3 +180,25 @@ def test_copies_of_the_feature_map_are_limited_on_large_tables():
     assert classes_at_once(6, 10_000) == 6
     assert classes_at_once(6, 150_000) == 2
     assert classes_at_once(6, 2_000_000) == 1
+
+
+def test_kernel_classifier_stores_little_more_than_its_inputs(spark, monkeypatch):
+    """The feature map has 300 numbers a row; only the four inputs and the label are worth keeping."""
+    stored, fit = [], kernel_svm.LogisticRegression.fit
+
+    def watched(self, rows):
+        stored.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return fit(self, rows)
+
+    before = sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    monkeypatch.setattr(kernel_svm.LogisticRegression, "fit", watched)
+    df = spark.range(6000).select(F.col("id").cast("string").alias("_key"), (F.col("id") % 3).cast("string").alias("label"),
+                                  F.array(*[F.rand(k) + F.col("id") % 3 for k in range(4)]).alias("x"))
+    model = fit_kernel_svm(df, "x", "label")
+    assert stored[0] - before < 6000 * 400
+    assert model.predict(df, "x").filter("predicted = label").count() > 5000
+
+
+def test_kernel_classifier_knows_a_single_class_and_repeated_rows(spark):
+    df = spark.range(50).select(F.col("id").cast("string").alias("_key"), F.lit("only").alias("label"), F.array(F.lit(1.0), F.lit(2.0)).alias("x"))
+    assert {r["predicted"] for r in fit_kernel_svm(df, "x", "label").predict(df, "x").collect()} == {"only"}
