@@ -202,3 +202,18 @@ def test_kernel_classifier_stores_little_more_than_its_inputs(spark, monkeypatch
 def test_kernel_classifier_knows_a_single_class_and_repeated_rows(spark):
     df = spark.range(50).select(F.col("id").cast("string").alias("_key"), F.lit("only").alias("label"), F.array(F.lit(1.0), F.lit(2.0)).alias("x"))
     assert {r["predicted"] for r in fit_kernel_svm(df, "x", "label").predict(df, "x").collect()} == {"only"}
+
+
+def test_kernel_classifier_keeps_no_rows_once_its_weights_are_found(spark, monkeypatch):
+    kept, fit = [], kernel_svm.LogisticRegression.fit
+    stored = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def watched(self, rows):
+        kept.append(stored())
+        return fit(self, rows)
+
+    monkeypatch.setattr(kernel_svm.LogisticRegression, "fit", watched)
+    before = stored()
+    df = spark.range(90).select(F.col("id").cast("string").alias("_key"), (F.col("id") % 3).cast("string").alias("label"), F.array(F.col("id") % 3 + F.rand(1)).alias("x"))
+    fit_kernel_svm(df, "x", "label")
+    assert kept == [before]
