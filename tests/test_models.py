@@ -217,3 +217,10 @@ def test_kernel_classifier_keeps_no_rows_once_its_weights_are_found(spark, monke
     df = spark.range(90).select(F.col("id").cast("string").alias("_key"), (F.col("id") % 3).cast("string").alias("label"), F.array(F.col("id") % 3 + F.rand(1)).alias("x"))
     fit_kernel_svm(df, "x", "label")
     assert kept == [before]
+
+
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_sums_over_chosen_rows_match_plain_products(share):
+    rng = np.random.default_rng(8)
+    k, chosen = rng.normal(size=(200, 5)), rng.random((200, 3)) < share
+    assert np.allclose(kernel_svm._products(k, chosen), [k[c].T @ k[c] for c in chosen.T])
