@@ -45,3 +45,16 @@ def test_training_rows_shape_the_storage_map(spark, small_dir, tmp_path):
     for column, axis in (("pc1", vectors[:, -1]), ("pc2", vectors[:, -2])):
         axis = axis * np.sign(axis[np.abs(axis).argmax()])
         assert np.allclose(known[column], centred @ axis, atol=1e-6)
+
+
+def test_the_storage_classifier_cleans_the_sheets_once(spark, small_dir):
+    lines = storage_class.labelled_lines(spark, small_dir)
+    assert lines.count() > 0 and not [f for f in lines.inputFiles() if "sku_sheets" in f]
+
+
+def test_each_class_gives_a_quarter_of_its_rows_by_lowest_hash(spark):
+    rows = spark.range(203).select(F.col("id").cast("string").alias("_key"), F.when(F.col("id") < 3, "rare").when(F.col("id") == 3, "single").otherwise("usual").alias("strategy"))
+    found = storage_class.stratified_holdout(rows, "strategy").withColumn("h", F.xxhash64(F.lit(storage_class.SEED), "_key")).toPandas()
+    for name, tests in (("rare", 1), ("single", 0), ("usual", 50)):
+        of_class = found[found["strategy"] == name].sort_values("h")
+        assert list(of_class["side"]) == ["test"] * tests + ["train"] * (len(of_class) - tests)
