@@ -8,21 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import round_half_even
-from ..sources.published import publish_tables, read_published, shared_folder
+from ..sources.published import publish_tables, read_published, shared_folder, stored
 from . import dispatch, inventory, parcels, slotting
+from .sku_sheets import sku_lines
 
-NIGHTLY_REPORTS = [
-    slotting.abc_slotting, slotting.abc_class_summary, slotting.reslot_savings_totals, inventory.stock_policy, inventory.pallet_placement,
-    inventory.forward_move_priority, parcels.customer_month_features_percent, parcels.customer_profile, parcels.customer_volume_pivot,
+DISPATCH_REPORTS = [
     dispatch.dispatch_plan_grid, dispatch.dispatch_pareto_front, dispatch.dispatch_dominated_plans, dispatch.dispatch_dominance_summary,
     dispatch.dispatch_normalized_front, dispatch.dispatch_front_tradeoffs, dispatch.dispatch_representative_plans, dispatch.dispatch_advice]
 PARCEL_REASONS = ["bad_date", "no_package_id", "no_customer", "bad_size_band", "duplicate"]
 
 
 def nightly_report_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the slotting, stock, shipper and dispatch reports together; one row per table with its row count."""
-    return publish_tables(spark, root or shared_folder(spark, "nightly-reports"),
-                          {job.__name__: partial(job, spark, base_dir) for job in NIGHTLY_REPORTS})
+    """Publish the slotting, stock, shipper and dispatch reports together; one row per table with its row count.
+
+    Cleaned lines, slotted SKUs and shipper-months are worked out once for all reports that start from them."""
+    lines = stored(sku_lines(spark, base_dir))
+    slotted = stored(slotting.slot_skus(lines))
+    months = stored(parcels.customer_month_features_percent(spark, base_dir))
+    planned = inventory.plan_lines(lines)
+    placed = inventory.with_pallet_placement(planned)
+    return publish_tables(spark, root or shared_folder(spark, "nightly-reports"), {
+        "abc_slotting": lambda: slotted,
+        "abc_class_summary": lambda: slotting.class_summary(lines, slotted),
+        "reslot_savings_totals": lambda: slotting.savings_totals(slotted).select(*slotting.SAVINGS_COLUMNS),
+        "stock_policy": lambda: planned.select(*inventory.POLICY_COLUMNS),
+        "pallet_placement": lambda: placed.select(*inventory.PLACEMENT_COLUMNS),
+        "forward_move_priority": lambda: inventory.move_priority(placed),
+        "customer_month_features_percent": lambda: months,
+        "customer_profile": lambda: parcels.profile_customers(months),
+        "customer_volume_pivot": lambda: parcels.volume_pivot(months),
+        **{job.__name__: partial(job, spark, base_dir) for job in DISPATCH_REPORTS}})
 
 
 def parcel_quality_by_day(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -73,10 +73,8 @@ def abc_slotting(spark: SparkSession, base_dir: str) -> DataFrame:
     return slot_skus(sku_lines(spark, base_dir))
 
 
-def abc_class_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sheet and class: SKU count, boxes, picks, pick share, travel costs and mean distances."""
-    cleaned = sku_lines(spark, base_dir)
-    slotted = slot_skus(cleaned).join(cleaned.select("upload_id", "sku_id", "daily_boxes"), ["upload_id", "sku_id"])
+def class_summary(cleaned: DataFrame, slotted: DataFrame) -> DataFrame:
+    slotted = slotted.join(cleaned.select("upload_id", "sku_id", "daily_boxes"), ["upload_id", "sku_id"])
     per_class = slotted.groupBy("upload_id", "abc_class").agg(
         F.count(F.lit(1)).alias("sku_count"),
         F.sum(F.coalesce(F.col("daily_boxes"), F.lit(0.0))).alias("total_boxes"),
@@ -91,6 +89,15 @@ def abc_class_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                     "cost_before", "cost_after", "saved", "avg_distance_m", "avg_ideal_m", "avg_target_m"))
 
 
+def abc_class_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sheet and class: SKU count, boxes, picks, pick share, travel costs and mean distances."""
+    cleaned = sku_lines(spark, base_dir)
+    return class_summary(cleaned, slot_skus(cleaned))
+
+
+SAVINGS_COLUMNS = ["upload_id", "cost_before", "cost_after", "saved", "saving_rate"]
+
+
 def savings_totals(slotted: DataFrame) -> DataFrame:
     sums = slotted.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("skus"),
@@ -100,8 +107,7 @@ def savings_totals(slotted: DataFrame) -> DataFrame:
 
 def reslot_savings_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total picker travel cost before and after ABC re-slotting per sheet, with the saving rate."""
-    return savings_totals(abc_slotting(spark, base_dir)).select(
-        "upload_id", "cost_before", "cost_after", "saved", "saving_rate")
+    return savings_totals(abc_slotting(spark, base_dir)).select(*SAVINGS_COLUMNS)
 
 
 def warehouse_savings_trend(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Published table sets: complete runs replace each other, interrupted ones change nothing."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from depotlens.plans import dispatch, parcels, reports
+from depotlens.plans import dispatch, inventory, parcels, reports, sku_sheets, slotting
 from depotlens.sources.published import publish_tables, published_tables, read_published
 
 
@@ -50,3 +51,16 @@ def test_every_parcel_is_clean_or_quarantined(spark, small_dir, tmp_path):
     assert both.exceptAll(landed.select(*columns)).isEmpty() and both.count() == landed.count() == days["rows"].sum()
     assert (days["clean"] + days["quarantined"] == days["rows"]).all()
     assert days["duplicate"].sum() == landed.count() - landed.distinct().count()
+
+
+def test_nightly_reports_share_their_first_steps_and_equal_the_single_reports(spark, small_dir, tmp_path, monkeypatch):
+    root, reads, read = str(tmp_path / "nightly"), [], sku_sheets.read_table
+    monkeypatch.setattr(sku_sheets, "read_table", lambda *of: reads.append(of[2]) or read(*of))
+    reports.nightly_report_tables(spark, small_dir, root)
+    assert reads == ["sku_sheets"]
+    for job in (slotting.reslot_savings_totals, inventory.stock_policy, inventory.forward_move_priority, parcels.customer_profile):
+        own, table = job(spark, small_dir), read_published(spark, root, job.__name__)
+        key = own.columns[:2] if job is not slotting.reslot_savings_totals else own.columns[:1]
+        assert own.schema.simpleString() == table.schema.simpleString()
+        a, b = (t.toPandas().sort_values(key, ignore_index=True) for t in (own, table))
+        pd.testing.assert_frame_equal(a, b, rtol=1e-9)
